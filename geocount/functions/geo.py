@@ -44,6 +44,12 @@ def is_finite(x: Column | str) -> Column:
     )
 
 
+def is_number(x: Column | str) -> Column:
+    """True for a non-null value that is not NaN (infinities included)."""
+    x = _col(x)
+    return F.coalesce(~F.isnan(x), F.lit(False))
+
+
 def with_move(
     df: DataFrame,
     lat: str,

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocount.functions.geo import is_finite
+from geocount.functions.geo import is_number
 from geocount.schema import CHECKIN_COLUMNS
 
 # Largest exploded rectangle-cell table that is broadcast to every task.
@@ -28,10 +28,10 @@ def find_user(checkins: DataFrame, user_id: int) -> DataFrame:
 
 
 def usable_boxes(boxes: DataFrame, strict: bool = False) -> DataFrame:
-    """Rectangles that can match: finite corners, min <= max (min < max when ``strict``)."""
+    """Rectangles that can match: no null or NaN corner, min <= max (min < max when ``strict``)."""
     ok = F.lit(True)
     for c in ("min_lat", "min_lon", "max_lat", "max_lon"):
-        ok = ok & is_finite(c)
+        ok = ok & is_number(c)
     if strict:
         ok = ok & (F.col("min_lat") < F.col("max_lat")) & (F.col("min_lon") < F.col("max_lon"))
     else:
@@ -60,7 +60,7 @@ def _box_match(boxes: DataFrame, points: DataFrame, strict: bool) -> DataFrame:
         .withColumn("__ci", F.explode(_cell_range(F.col("min_lat"), F.col("max_lat"), 90.0)))
         .withColumn("__cj", F.explode(_cell_range(F.col("min_lon"), F.col("max_lon"), 180.0)))
     )
-    keyed = points.where(is_finite("lat") & is_finite("lon")).withColumns(
+    keyed = points.where(is_number("lat") & is_number("lon")).withColumns(
         {"__ci": _degree_cell(F.col("lat"), 90.0), "__cj": _degree_cell(F.col("lon"), 180.0)}
     )
     lat, lon = F.col("lat"), F.col("lon")
@@ -126,7 +126,7 @@ def band_query(boxes: DataFrame, checkins: DataFrame) -> DataFrame:
             )
         ),
     )
-    good = bands.where(is_finite("lo") & is_finite("hi") & (F.col("lo") <= F.col("hi")))
+    good = bands.where(is_number("lo") & is_number("hi") & (F.col("lo") <= F.col("hi")))
     slots = good.withColumn("__s", F.explode(_cell_range(F.col("lo"), F.col("hi"), 180.0)))
     values = checkins.select(
         F.inline(
@@ -135,7 +135,7 @@ def band_query(boxes: DataFrame, checkins: DataFrame) -> DataFrame:
                 F.struct(F.lit("lon").alias("axis"), F.col("lon").alias("v")),
             )
         )
-    ).where(is_finite("v"))
+    ).where(is_number("v"))
     values = values.withColumn("__s", _degree_cell(F.col("v"), 180.0))
     cond = [
         values["axis"] == slots["axis"],

@@ -93,7 +93,7 @@ def box_join(checkins: DataFrame, cutoff: str | dt.datetime, km: float) -> DataF
     _check_km(km)
     snap = position_snapshot(checkins, cutoff)
     points = occupied_points(snap)
-    pairs = box_point_pairs(points, km, outer=True).select(
+    pairs = box_point_pairs(points, km, outer=False).select(
         F.col("p_lat").alias("lat"), F.col("p_lon").alias("lon"),
         F.col("q_lat").alias("nb_lat"), F.col("q_lon").alias("nb_lon"),
     )
@@ -101,7 +101,7 @@ def box_join(checkins: DataFrame, cutoff: str | dt.datetime, km: float) -> DataF
         F.col("lat").alias("nb_lat"), F.col("lon").alias("nb_lon"), F.col("user_ids").alias("nb_user_ids")
     )
     with_users = pairs.join(groups, ["nb_lat", "nb_lon"], "left")
-    return snap.select("user_id", "lat", "lon").join(with_users, ["lat", "lon"]).select(
+    return snap.select("user_id", "lat", "lon").join(with_users, ["lat", "lon"], "left").select(
         "user_id", "nb_lat", "nb_lon", "nb_user_ids"
     )
 
