@@ -111,3 +111,64 @@ def monthly_top_users(checkins: DataFrame, k: int = 10) -> DataFrame:
     return per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "month", "rank", "user_id", "n_checkins"
     )
+
+
+def summary_counts(checkins: DataFrame) -> DataFrame:
+    """Every statistic of the statistics report from one scan and one shuffle.
+
+    Each row is expanded inside the scan stage to the keys it counts under:
+    ``all`` (every row), the four time grains (rows with a ts), its
+    whole-degree cell (finite coordinates) and its user.  One aggregation with
+    map-side partial counts then yields ``kind, s, a, b, n, min_ts, max_ts``:
+    time keys in ``s``, cells in ``a, b``, users in ``a``.
+    """
+    finite = is_finite("lat") & is_finite("lon")
+    has_ts = F.col("ts").isNotNull()
+    null_s = F.lit(None).cast("string")
+    null_l = F.lit(None).cast("bigint")
+
+    def key(kind, s, a, b, keep):
+        return F.when(keep, F.struct(F.lit(kind).alias("kind"), s.alias("s"), a.alias("a"), b.alias("b")))
+
+    keys = [
+        key("all", null_s, null_l, null_l, F.lit(True)),
+        *[key(g, F.date_format("ts", fmt), null_l, null_l, has_ts) for g, fmt in TIME_GRAINS.items()],
+        key("cell", null_s, truncated_cell("lat").cast("bigint"), truncated_cell("lon").cast("bigint"), finite),
+        key("user", null_s, F.col("user_id"), null_l, F.lit(True)),
+    ]
+    expanded = checkins.select("ts", F.explode(F.array(*keys)).alias("k")).where(F.col("k").isNotNull())
+    expanded = expanded.where(
+        (F.col("k.kind") != "cell") | (F.col("k.a").isNotNull() & F.col("k.b").isNotNull())
+    )
+    return expanded.groupBy("k.kind", "k.s", "k.a", "k.b").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")
+    )
+
+
+def global_from_summary(summary: DataFrame) -> DataFrame:
+    users = summary.where(F.col("kind") == "user").select(F.count(F.lit(1))).scalar()
+    return summary.where(F.col("kind") == "all").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        users.alias("n_users"),
+        F.min("min_ts").alias("min_ts"),
+        F.max("max_ts").alias("max_ts"),
+    )
+
+
+def time_from_summary(summary: DataFrame) -> DataFrame:
+    return summary.where(F.col("kind").isin(*TIME_GRAINS)).select(
+        F.col("kind").alias("grain"), F.col("s").alias("period"), "n"
+    )
+
+
+def top_from_summary(summary: DataFrame, k: int = 100) -> DataFrame:
+    per_user = summary.where(F.col("kind") == "user").select(F.col("a").alias("user_id"), F.col("n").alias("n_checkins"))
+    top = per_user.orderBy(F.desc("n_checkins"), F.asc("user_id")).limit(k)
+    w = Window.orderBy(F.desc("n_checkins"), F.asc("user_id"))
+    return top.select(F.row_number().over(w).alias("rank"), "user_id", "n_checkins")
+
+
+def grid_from_summary(summary: DataFrame) -> DataFrame:
+    return summary.where(F.col("kind") == "cell").select(
+        F.col("a").cast("int").alias("cell_lat"), F.col("b").cast("int").alias("cell_lon"), "n"
+    )

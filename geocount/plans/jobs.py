@@ -24,7 +24,7 @@ from geocount.plans import layouts, reports
 from geocount.plans.outputs import job_dir
 from geocount.plans.requests import NEIGHBOR_HEADER, report_name, run_requests
 from geocount.sources import lines as text
-from geocount.sources.reports import write_ordered_report, write_report
+from geocount.sources.reports import write_report
 from geocount.sources.tables import read_table
 
 CUTOFF = "20220415"
@@ -44,6 +44,12 @@ def _checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_checkins")
 
 
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    """Write a (bounded) result once and read it back, so reports and the caller share it."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, data_dir, name)
@@ -103,43 +109,54 @@ def sample_checkins_job(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE
 # Statistics and reports -------------------------------------------------------
 
 def stats_global_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = stats.stats_global(_checkins(spark, data_dir))
-    reports.write_global_report(result, job_dir(spark, data_dir, "reports"))
+    out = job_dir(spark, data_dir, "reports")
+    result = _saved(stats.stats_global(_checkins(spark, data_dir)), f"{out}/stats_global")
+    reports.write_global_report(result, out)
     return result
 
 
 def time_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = stats.time_counts(_checkins(spark, data_dir))
-    reports.write_time_reports(result, job_dir(spark, data_dir, "reports"))
+    out = job_dir(spark, data_dir, "reports")
+    result = _saved(stats.time_counts(_checkins(spark, data_dir)), f"{out}/time_counts")
+    reports.write_time_reports(result, out)
     return result
 
 
 def top_users_job(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    result = stats.top_users(_checkins(spark, data_dir), k)
-    reports.write_top_users_report(result, job_dir(spark, data_dir, "reports"))
+    out = job_dir(spark, data_dir, "reports")
+    result = _saved(stats.top_users(_checkins(spark, data_dir), k), f"{out}/top_users")
+    reports.write_top_users_report(result, out)
     return result
 
 
 def grid_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = stats.grid_counts(_checkins(spark, data_dir))
-    reports.write_location_report(result, job_dir(spark, data_dir, "reports"))
+    out = job_dir(spark, data_dir, "reports")
+    result = _saved(stats.grid_counts(_checkins(spark, data_dir)), f"{out}/grid_counts")
+    reports.write_location_report(result, out)
     return result
 
 
 def write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid-count report as numbered lines; also written as a CSV file."""
-    cells = stats.grid_counts(_checkins(spark, data_dir))
-    return reports.write_location_report(cells, job_dir(spark, data_dir, "report"))
+    out = job_dir(spark, data_dir, "report")
+    cells = _saved(stats.grid_counts(_checkins(spark, data_dir)), f"{out}/grid_counts")
+    reports.write_location_report(cells, out)
+    return reports.location_report_lines(cells)
 
 
 def statistics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All seven statistics reports from one input, written and returned as rows."""
+    """All seven statistics reports from one scan, written and returned as rows.
+
+    The one-pass summary is saved first; the reports are small views of it.
+    """
     checkins = _checkins(spark, data_dir)
     out = job_dir(spark, data_dir, "statistics")
-    g = stats.stats_global(checkins)
-    t = stats.time_counts(checkins)
-    top = stats.top_users(checkins, TOP_K)
-    cells = stats.grid_counts(checkins)
+    stats.summary_counts(checkins).write.mode("overwrite").parquet(f"{out}/summary")
+    summary = spark.read.parquet(f"{out}/summary")
+    g = stats.global_from_summary(summary)
+    t = stats.time_from_summary(summary)
+    top = stats.top_from_summary(summary, TOP_K)
+    cells = stats.grid_from_summary(summary)
     reports.write_global_report(g, out)
     reports.write_time_reports(t, out)
     reports.write_top_users_report(top, out)
@@ -263,7 +280,7 @@ def neighbor_counts_job(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF
     """The flagship neighbour count; also written as ``num_neighbors_<dt>_<km>.csv``."""
     result = neighbors.neighbor_counts(_checkins(spark, data_dir), cutoff, km)
     out = job_dir(spark, data_dir, "neighbors")
-    write_ordered_report(result, f"{out}/{report_name(cutoff, km)}", ["user_id", "n_neighbors"],
+    write_report(result, f"{out}/{report_name(cutoff, km)}", ["user_id", "n_neighbors"],
                          NEIGHBOR_HEADER, [("user_id", False)])
     return result
 
@@ -303,7 +320,7 @@ def snapshot_report_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "bundle")
     bundle.write.mode("overwrite").parquet(f"{out}/bundle")
     saved = spark.read.parquet(f"{out}/bundle")
-    write_ordered_report(saved, f"{out}/{report_name(CUTOFF, KM)}", ["user_id", "n_neighbors"],
+    write_report(saved, f"{out}/{report_name(CUTOFF, KM)}", ["user_id", "n_neighbors"],
                          NEIGHBOR_HEADER, [("user_id", False)])
     hist = saved.groupBy("bin_start").agg(F.count(F.lit(1)).alias("n_users"))
     write_report(hist, f"{out}/neighbor_histogram.csv", ["bin_start", "n_users"],

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocount.functions.timefmt import stamp14
-from geocount.sources.reports import write_report
+from geocount.sources.reports import report_lines, write_report
 
 # Labels of the four global figures, in report order.
 GLOBAL_LABELS = ["number of lines", "number of users", "minimal datetime", "maximal datetime"]
@@ -54,9 +54,9 @@ def global_rows(stats: DataFrame) -> DataFrame:
     )
 
 
-def write_global_report(stats: DataFrame, out_dir: str) -> DataFrame:
+def write_global_report(stats: DataFrame, out_dir: str) -> None:
     rows = global_rows(stats)
-    return write_report(rows, f"{out_dir}/stats_global.csv", ["key", "value"], "key;value",
+    write_report(rows, f"{out_dir}/stats_global.csv", ["key", "value"], "key;value",
                         [("ord", False)], single_file=True)
 
 
@@ -67,8 +67,8 @@ def write_time_reports(counts: DataFrame, out_dir: str) -> None:
                      [("period", False)], single_file=True)
 
 
-def write_top_users_report(top: DataFrame, out_dir: str) -> DataFrame:
-    return write_report(top, f"{out_dir}/sums_user_top100.csv", ["user_id", "n_checkins"],
+def write_top_users_report(top: DataFrame, out_dir: str) -> None:
+    write_report(top, f"{out_dir}/sums_user_top100.csv", ["user_id", "n_checkins"],
                         TOP_USERS_HEADER, [("rank", False)], single_file=True)
 
 
@@ -76,9 +76,14 @@ def write_top_users_report(top: DataFrame, out_dir: str) -> DataFrame:
 LOCATION_ORDER = [("n", True), ("cell_lat", False), ("cell_lon", False)]
 
 
-def write_location_report(cells: DataFrame, out_dir: str) -> DataFrame:
-    return write_report(cells, f"{out_dir}/sums_location.csv", ["cell_lat", "cell_lon", "n"],
-                        LOCATION_HEADER, LOCATION_ORDER)
+def write_location_report(cells: DataFrame, out_dir: str) -> None:
+    write_report(cells, f"{out_dir}/sums_location.csv", ["cell_lat", "cell_lon", "n"],
+                 LOCATION_HEADER, LOCATION_ORDER)
+
+
+def location_report_lines(cells: DataFrame) -> DataFrame:
+    """The location report as numbered lines (``line_no, line``), header first."""
+    return report_lines(cells, ["cell_lat", "cell_lon", "n"], LOCATION_HEADER, LOCATION_ORDER)
 
 
 def statistics_rows(stats: DataFrame, counts: DataFrame, top: DataFrame, cells: DataFrame) -> DataFrame:

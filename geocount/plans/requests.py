@@ -20,13 +20,13 @@ from geocount.functions.geo import is_finite
 from geocount.functions.timefmt import cutoff_from_text, stamp14
 from geocount.operators.neighbors import neighbor_counts_of
 from geocount.operators.snapshot import snapshots_at
-from geocount.sources.reports import write_ordered_report
+from geocount.sources.reports import write_reports
 
 # Plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 KM_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NEIGHBOR_HEADER = "CustomerId;number of neighbors"
 # Distinct questions answered per Spark job.
-BATCH_SIZE = 8
+BATCH_SIZE = 32
 # Largest number of questions kept in the driver as parameters.
 MAX_QUESTIONS = 100_000
 
@@ -104,12 +104,13 @@ def run_requests(spark: SparkSession, requests: DataFrame, checkins: DataFrame,
         results = spark.read.parquet(results_path)
     except AnalysisException:
         results = spark.createDataFrame([], "user_id bigint, n_neighbors bigint, qkey string")
-    for qkey, dt_text, km in sorted({(r.qkey, r.dt_text, r.km) for r in rows}):
-        per = results.where(F.col("qkey") == qkey)
-        write_ordered_report(
-            per, f"{out_dir}/reports/{report_name(dt_text, km)}", ["user_id", "n_neighbors"],
-            NEIGHBOR_HEADER, [("user_id", False)],
-        )
+    names = spark.createDataFrame(
+        sorted({(r.qkey, report_name(r.dt_text, r.km)) for r in rows}), "qkey string, report string"
+    )
+    # One job writes every request's report; the name table is bounded by MAX_QUESTIONS.
+    per_report = results.join(F.broadcast(names), "qkey")
+    write_reports(per_report, f"{out_dir}/reports", "report", ["user_id", "n_neighbors"],
+                  NEIGHBOR_HEADER, [("user_id", False)])
     # The request table is bounded by MAX_QUESTIONS, so it is broadcast.
     ids = F.broadcast(valid.select("request_id", "qkey"))
     return results.join(ids, "qkey").select("request_id", "user_id", "n_neighbors")

@@ -68,14 +68,6 @@ def report_lines(df: DataFrame, columns: Sequence[str], header: str, order: Orde
     return head.unionByName(numbered)
 
 
-def write_lines(lines: DataFrame, path: str, line_sep: str = "\r\n", single_file: bool = False) -> None:
-    """Write numbered lines as text in line order, each followed by ``line_sep``; replaces ``path``."""
-    ordered = lines.orderBy("line_no").select("line")
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").option("lineSep", line_sep).text(path)
-
-
 def write_report(
     df: DataFrame,
     path: str,
@@ -85,34 +77,61 @@ def write_report(
     sep: str = ";",
     line_sep: str = "\r\n",
     single_file: bool = False,
-) -> DataFrame:
-    """Render, write and return the report lines (``line_no, line``).
+) -> None:
+    """Write a report: the header line, then one line per row in ``order``; replaces ``path``.
 
     ``single_file`` is for reports whose size is bounded (a few figures, one
-    row per period or per top user): they are written by one task as one file.
+    row per period or per top user): one task writes them as one file.
+    Otherwise the body is range-partitioned by the order and written by many
+    tasks, the part files in line order with the header in the first.
     """
-    lines = report_lines(df, columns, header, order, sep)
-    write_lines(lines, path, line_sep, single_file)
-    return lines
+    body, head, keys = _body_and_head(df, columns, header, order, sep)
+    lines = body.unionByName(head)
+    if single_file:
+        # Bounded: one task sorts and writes; the upstream stages stay parallel.
+        lines = lines.repartition(1).sortWithinPartitions(*keys)
+    else:
+        lines = lines.orderBy(*keys)
+    lines.select("line").write.mode("overwrite").option("lineSep", line_sep).text(path)
 
 
-def write_ordered_report(
+def _body_and_head(df: DataFrame, columns: Sequence[str], header: str, order: Order, sep: str):
+    body = df.select(F.lit(1).alias("__h"), *_key_values(order), render_line(columns, sep).alias("line"))
+    head = df.sparkSession.range(1).select(
+        F.lit(0).alias("__h"),
+        *[F.lit(None).cast(body.schema[f"__k{i}"].dataType).alias(f"__k{i}") for i in range(len(order))],
+        F.lit(header).alias("line"),
+    )
+    return body, head, [F.col("__h"), *_sort_keys(order)]
+
+
+def write_reports(
     df: DataFrame,
-    path: str,
+    folder: str,
+    report_col: str,
     columns: Sequence[str],
     header: str,
     order: Order,
     sep: str = ";",
     line_sep: str = "\r\n",
 ) -> None:
-    """Write a report whose rows need an order but no line numbers (large reports).
+    """Write one report per value of ``report_col`` in a single job.
 
-    The header sorts before every row; the body is range-partitioned by the
-    order and written by many tasks, the part files in line order.
+    Reports land in ``<folder>/<report_col>=<value>/``.  Lines are
+    range-partitioned by (report, header first, order), so each report's
+    part files are contiguous and in line order, its header in the first.
     """
-    body = df.select(F.lit(1).alias("__h"), *_key_values(order), render_line(columns, sep).alias("line"))
-    head = df.sparkSession.createDataFrame([(0, *([None] * len(order)), header)], body.schema)
-    keys = [F.col("__h"), *_sort_keys(order)]
-    body.unionByName(head).orderBy(*keys).select("line").write.mode("overwrite").option(
-        "lineSep", line_sep
-    ).text(path)
+    body = df.select(
+        F.col(report_col).alias("__r"), F.lit(1).alias("__h"), *_key_values(order),
+        render_line(columns, sep).alias("line"),
+    )
+    heads = df.select(F.col(report_col).alias("__r")).distinct().select(
+        "__r", F.lit(0).alias("__h"), *[F.lit(None).cast(body.schema[f"__k{i}"].dataType).alias(f"__k{i}")
+                                        for i in range(len(order))],
+        F.lit(header).alias("line"),
+    )
+    keys = [F.col("__r"), F.col("__h"), *_sort_keys(order)]
+    lines = body.unionByName(heads).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    lines.select(F.col("__r").alias(report_col), "line").write.mode("overwrite").partitionBy(
+        report_col
+    ).option("lineSep", line_sep).text(folder)
