@@ -45,7 +45,11 @@ def _checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved(df: DataFrame, path: str) -> DataFrame:
-    """Write a (bounded) result once and read it back, so reports and the caller share it."""
+    """Write a (bounded) result once and read it back for the job's own report writes.
+
+    Jobs return their lazy plan over the inputs rather than this copy, so a
+    rerun that replaces the copy never invalidates a result handed out before.
+    """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -65,9 +69,9 @@ def read_checkins_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the rejected raw lines with a reason."""
     lines = _table(spark, data_dir, "checkin_lines")
-    path = job_dir(spark, data_dir, "quarantine")
-    text.quarantine_lines(lines).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    result = text.quarantine_lines(lines)
+    result.write.mode("overwrite").parquet(job_dir(spark, data_dir, "quarantine"))
+    return result
 
 
 def read_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,48 +103,47 @@ def sample_checkins_job(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE
         drawn = lines.limit(0)
     else:
         drawn = lines.sample(withReplacement=True, fraction=n / total, seed=seed)
-    drawn.write.mode("overwrite").parquet(f"{out}/rows")
-    rows = spark.read.parquet(f"{out}/rows")
+    rows = _saved(drawn, f"{out}/rows")
     # The sample is bounded by n, so one task writes the single gzip file.
     rows.select("value").coalesce(1).write.mode("overwrite").option("compression", "gzip").text(f"{out}/lines")
-    return rows
+    return drawn
 
 
 # Statistics and reports -------------------------------------------------------
 
 def stats_global_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "reports")
-    result = _saved(stats.stats_global(_checkins(spark, data_dir)), f"{out}/stats_global")
-    reports.write_global_report(result, out)
+    result = stats.stats_global(_checkins(spark, data_dir))
+    reports.write_global_report(_saved(result, f"{out}/stats_global"), out)
     return result
 
 
 def time_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "reports")
-    result = _saved(stats.time_counts(_checkins(spark, data_dir)), f"{out}/time_counts")
-    reports.write_time_reports(result, out)
+    result = stats.time_counts(_checkins(spark, data_dir))
+    reports.write_time_reports(_saved(result, f"{out}/time_counts"), out)
     return result
 
 
 def top_users_job(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     out = job_dir(spark, data_dir, "reports")
-    result = _saved(stats.top_users(_checkins(spark, data_dir), k), f"{out}/top_users")
-    reports.write_top_users_report(result, out)
+    result = stats.top_users(_checkins(spark, data_dir), k)
+    reports.write_top_users_report(_saved(result, f"{out}/top_users"), out)
     return result
 
 
 def grid_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "reports")
-    result = _saved(stats.grid_counts(_checkins(spark, data_dir)), f"{out}/grid_counts")
-    reports.write_location_report(result, out)
+    result = stats.grid_counts(_checkins(spark, data_dir))
+    reports.write_location_report(_saved(result, f"{out}/grid_counts"), out)
     return result
 
 
 def write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid-count report as numbered lines; also written as a CSV file."""
     out = job_dir(spark, data_dir, "report")
-    cells = _saved(stats.grid_counts(_checkins(spark, data_dir)), f"{out}/grid_counts")
-    reports.write_location_report(cells, out)
+    cells = stats.grid_counts(_checkins(spark, data_dir))
+    reports.write_location_report(_saved(cells, f"{out}/grid_counts"), out)
     return reports.location_report_lines(cells)
 
 
@@ -151,17 +154,16 @@ def statistics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     checkins = _checkins(spark, data_dir)
     out = job_dir(spark, data_dir, "statistics")
-    stats.summary_counts(checkins).write.mode("overwrite").parquet(f"{out}/summary")
-    summary = spark.read.parquet(f"{out}/summary")
-    g = stats.global_from_summary(summary)
-    t = stats.time_from_summary(summary)
-    top = stats.top_from_summary(summary, TOP_K)
-    cells = stats.grid_from_summary(summary)
-    reports.write_global_report(g, out)
-    reports.write_time_reports(t, out)
-    reports.write_top_users_report(top, out)
-    reports.write_location_report(cells, out)
-    return reports.statistics_rows(g, t, top, cells)
+    saved = _saved(stats.summary_counts(checkins), f"{out}/summary")
+    reports.write_global_report(stats.global_from_summary(saved), out)
+    reports.write_time_reports(stats.time_from_summary(saved), out)
+    reports.write_top_users_report(stats.top_from_summary(saved, TOP_K), out)
+    reports.write_location_report(stats.grid_from_summary(saved), out)
+    summary = stats.summary_counts(checkins)
+    return reports.statistics_rows(
+        stats.global_from_summary(summary), stats.time_from_summary(summary),
+        stats.top_from_summary(summary, TOP_K), stats.grid_from_summary(summary),
+    )
 
 
 def calendar_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,14 +320,13 @@ def snapshot_report_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbour, box-user and radius-user counts and histogram bin from one snapshot; writes two reports."""
     bundle = neighbors.snapshot_bundle(_checkins(spark, data_dir), CUTOFF, KM, HISTOGRAM_WIDTH)
     out = job_dir(spark, data_dir, "bundle")
-    bundle.write.mode("overwrite").parquet(f"{out}/bundle")
-    saved = spark.read.parquet(f"{out}/bundle")
+    saved = _saved(bundle, f"{out}/bundle")
     write_report(saved, f"{out}/{report_name(CUTOFF, KM)}", ["user_id", "n_neighbors"],
                          NEIGHBOR_HEADER, [("user_id", False)])
     hist = saved.groupBy("bin_start").agg(F.count(F.lit(1)).alias("n_users"))
     write_report(hist, f"{out}/neighbor_histogram.csv", ["bin_start", "n_users"],
                  "bin_start;number of users", [("bin_start", False)], single_file=True)
-    return saved
+    return bundle
 
 
 def neighbor_requests_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,9 +361,9 @@ def tile_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_checkins_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the table without exact repeated rows."""
-    path = job_dir(spark, data_dir, "dedup_checkins")
-    quality.dedup_checkins(_checkins(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    result = quality.dedup_checkins(_checkins(spark, data_dir))
+    result.write.mode("overwrite").parquet(job_dir(spark, data_dir, "dedup_checkins"))
+    return result
 
 
 def validate_checkins_job(spark: SparkSession, data_dir: str) -> DataFrame:

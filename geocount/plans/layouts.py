@@ -25,10 +25,9 @@ def stage_parse(spark: SparkSession, lines: DataFrame, staging_path: str) -> Dat
     return spark.read.parquet(staging_path)
 
 
-def write_quarantine(staged: DataFrame, path: str) -> DataFrame:
+def write_quarantine(staged: DataFrame, path: str) -> None:
     """Write the rejected lines (line_id, file_name, line_no, value, reason)."""
     rejected_rows(staged).write.mode("overwrite").parquet(path)
-    return staged.sparkSession.read.parquet(path)
 
 
 def write_layout(staged: DataFrame, path: str, order: list[str]) -> None:
@@ -50,4 +49,6 @@ def prepare(
     write_quarantine(staged, f"{out_dir}/quarantine")
     for name in layouts:
         write_layout(staged, f"{out_dir}/layouts/{name}", LAYOUT_ORDERS[name])
-    return accepted_rows(staged).select(*PARSED_COLUMNS)
+    # The returned rows are planned over the input, not the staging table, so a
+    # later run that replaces the staging table cannot invalidate them.
+    return accepted_rows(parse_lines(lines)).select(*PARSED_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geocount.operators.feed import merge_feed
-from geocount.plans.versioned import read_latest, write_version
+from geocount.plans.versioned import write_version
 
 
 def merge_into_table(spark: SparkSession, checkins: DataFrame, feed: DataFrame, table_root: str) -> DataFrame:
@@ -14,5 +14,6 @@ def merge_into_table(spark: SparkSession, checkins: DataFrame, feed: DataFrame,
     The merge is deterministic, so a rerun after a stop writes the same rows
     again as a new version; the old version stays readable until then.
     """
-    write_version(merge_feed(checkins, feed), table_root)
-    return read_latest(spark, table_root)
+    merged = merge_feed(checkins, feed)
+    write_version(merged, table_root)
+    return merged
