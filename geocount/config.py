@@ -68,3 +68,15 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan (for
+    example a snapshot feeding both sides of a self-join), which Spark would
+    otherwise recompute from the source once per branch.  The reliable
+    checkpoint survives lost executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geocount.config import materialize
 from geocount.operators.snapshot import snapshot_as_of, snapshots_at
 from geocount.operators.spatial import (
     box_counts,
@@ -25,9 +26,15 @@ from geocount.operators.spatial import (
 )
 
 
-def position_snapshot(checkins: DataFrame, cutoff: str | dt.datetime) -> DataFrame:
-    """Each user's latest valid check-in at or before the cutoff."""
-    return snapshot_as_of(checkins, cutoff, valid_only=True)
+def position_snapshot(checkins: DataFrame, cutoff: str | dt.datetime, shared: bool = True) -> DataFrame:
+    """Each user's latest valid check-in at or before the cutoff.
+
+    With ``shared`` (the default) the snapshot is materialized once, since the
+    neighbour jobs read it on both sides of a self-join and for the join back
+    to users; the check-ins are then scanned a single time.
+    """
+    snap = snapshot_as_of(checkins, cutoff, valid_only=True).select("user_id", "ts", "lat", "lon", "loc_id")
+    return materialize(snap) if shared else snap
 
 
 def users_by_location(snapshot: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -180,7 +187,7 @@ def neighbor_count_series(
     cutoff with an empty snapshot gives 0, 0, null, 0.
     """
     _check_km(km)
-    snaps = snapshots_at(checkins, cutoffs)
+    snaps = materialize(snapshots_at(checkins, cutoffs))
     counts = neighbor_counts_of(snaps, km, keys=["cutoff"])
     summary = counts.groupBy("cutoff").agg(
         F.count(F.lit(1)).alias("n_users"),

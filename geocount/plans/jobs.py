@@ -235,7 +235,7 @@ def search_box_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_occupancy_as_of_job(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    snap = neighbors.position_snapshot(_checkins(spark, data_dir), cutoff)
+    snap = neighbors.position_snapshot(_checkins(spark, data_dir), cutoff, shared=False)
     return filters.box_occupancy(_table(spark, data_dir, "search_boxes"), snap)
 
 
@@ -274,7 +274,7 @@ def site_radius_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_by_location_job(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    snap = neighbors.position_snapshot(_checkins(spark, data_dir), cutoff)
+    snap = neighbors.position_snapshot(_checkins(spark, data_dir), cutoff, shared=False)
     return neighbors.users_by_location(snap)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from geocount.config import materialize
 from geocount.functions.geo import is_finite
 from geocount.functions.timefmt import cutoff_from_text, stamp14
 from geocount.operators.neighbors import neighbor_counts_of
@@ -76,7 +77,7 @@ def answer_questions(
         batch = pending[start : start + BATCH_SIZE]
         qdf = spark.createDataFrame(batch, "qkey string, cutoff timestamp, km double")
         snaps = snapshots_at(checkins, sorted({q[1] for q in batch}))
-        keyed = snaps.join(F.broadcast(qdf), "cutoff")
+        keyed = materialize(snaps.join(F.broadcast(qdf), "cutoff"))
         counts = neighbor_counts_of(keyed, F.col("km"), keys=["qkey"])
         counts.select("qkey", "user_id", "n_neighbors").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"

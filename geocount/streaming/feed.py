@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocount.config import materialize
 from geocount.functions.geo import is_finite, is_valid_point, truncated_cell
 from geocount.operators.feed import feed_latest_events, new_feed_checkins
 from geocount.operators.neighbors import neighbor_counts_of
@@ -117,7 +118,7 @@ def feed_grid_counts(deliveries: DataFrame) -> DataFrame:
 
 def feed_neighbor_counts(deliveries: DataFrame, km: float = 5.0) -> DataFrame:
     """Neighbour counts over the users' current positions (box of side ``km``, no wrap)."""
-    positions = latest_positions(deliveries).select("user_id", "lat", "lon")
+    positions = materialize(latest_positions(deliveries).select("user_id", "lat", "lon"))
     return neighbor_counts_of(positions, km).select("user_id", "n_neighbors")
 
 
