@@ -80,3 +80,14 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Round-robin a DataFrame over the cluster's cores when it arrives in fewer splits.
+
+    For CPU-heavy per-row work (parsing raw text) on small inputs stored as one
+    file; inputs that already come in at least that many splits are left as
+    they are, so large inputs never pay the extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -103,7 +103,20 @@ def with_neighborhood_box(
     df = with_move(df, w_lat, w_lon, half, 180.0, prefix + "min_lat", prefix + "min_lon")
     df = with_move(df, prefix + "min_lat", prefix + "min_lon", km_col, 90.0, e_lat, e_lon)
     df = with_move(df, e_lat, e_lon, km_col, 0.0, prefix + "max_lat", prefix + "max_lon")
-    return df.drop(w_lat, w_lon, e_lat, e_lon)
+    df = df.drop(w_lat, w_lon, e_lat, e_lon)
+    return optimizer_barrier(df, [prefix + c for c in ("min_lat", "min_lon", "max_lat", "max_lon")])
+
+
+def optimizer_barrier(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Re-emit ``columns`` through a one-element ``inline`` so later filters stay above them.
+
+    Without it the optimizer pushes filters on derived columns (for example an
+    inverted-box test) down through the projections and inlines the whole
+    chain of moves into the filter, once per reference, which multiplies the
+    trigonometry and can exceed the code generator's method size.
+    """
+    rest = [c for c in df.columns if c not in columns]
+    return df.select(*rest, F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
 
 
 def haversine_km(

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocount.config import use_utc
+from geocount.config import spread, use_utc
 from geocount.operators import approx, feed, filters, neighbors, quality, snapshot, stats, tiling, trends
 from geocount.plans import layouts, reports
 from geocount.plans.outputs import job_dir
@@ -59,17 +59,21 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines, spread over the cores when the file arrives in fewer splits (parsing is CPU-bound)."""
+    return spread(_table(spark, data_dir, "checkin_lines"))
+
+
 # Sources, layouts and samples -------------------------------------------------
 
 def read_checkins_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the well-formed raw lines."""
-    return text.read_checkin_lines(_table(spark, data_dir, "checkin_lines"))
+    return text.read_checkin_lines(_lines(spark, data_dir))
 
 
 def quarantine_bad_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the rejected raw lines with a reason."""
-    lines = _table(spark, data_dir, "checkin_lines")
-    result = text.quarantine_lines(lines)
+    result = text.quarantine_lines(_lines(spark, data_dir))
     result.write.mode("overwrite").parquet(job_dir(spark, data_dir, "quarantine"))
     return result
 
@@ -80,17 +84,17 @@ def read_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _table(spark, data_dir, "checkin_lines")
+    lines = _lines(spark, data_dir)
     return layouts.prepare(spark, lines, job_dir(spark, data_dir, "sort_by_user"), ("by_user",))
 
 
 def sort_by_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _table(spark, data_dir, "checkin_lines")
+    lines = _lines(spark, data_dir)
     return layouts.prepare(spark, lines, job_dir(spark, data_dir, "sort_by_time"), ("by_time",))
 
 
 def prepare_layouts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _table(spark, data_dir, "checkin_lines")
+    lines = _lines(spark, data_dir)
     return layouts.prepare(spark, lines, job_dir(spark, data_dir, "layouts"), ("by_user", "by_time"))
 
 

@@ -67,18 +67,20 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .when(F.col("__lon").isNull(), F.lit("bad longitude"))
         .when(F.col("__loc").isNull(), F.lit("bad venue id"))
     )
-    ok = reason.isNull()
     df = df.withColumn("reason", reason)
     ok = F.col("reason").isNull()
-    return df.withColumns(
-        {
-            "user_id": F.when(ok, F.col("__user")),
-            "ts": F.when(ok, F.col("__ts")),
-            "lat": F.when(ok, F.col("__lat")),
-            "lon": F.when(ok, F.col("__lon")),
-            "loc_id": F.when(ok, F.col("__loc")),
-        }
-    ).drop("__fields", "__n", "__blank", "__user", "__ts", "__lat", "__lon", "__loc")
+    result = F.struct(
+        F.col("reason").alias("reason"),
+        F.when(ok, F.col("__user")).alias("user_id"),
+        F.when(ok, F.col("__ts")).alias("ts"),
+        F.when(ok, F.col("__lat")).alias("lat"),
+        F.when(ok, F.col("__lon")).alias("lon"),
+        F.when(ok, F.col("__loc")).alias("loc_id"),
+    )
+    # Emitting the result through a one-element inline keeps later filters on
+    # ``reason`` above it: otherwise the optimizer pushes them down into the
+    # scan and re-evaluates the split and every field test once per reference.
+    return df.select(*lines.columns, F.inline(F.array(result)))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
