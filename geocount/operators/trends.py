@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +62,9 @@ def hotspots(checkins: DataFrame, min_pct: float = 0.1) -> DataFrame:
     """
     cells = grid_counts(checkins)
     with_total = cells.withColumn("__total", cells.select(F.sum("n")).scalar())
-    return with_total.where(F.col("n") * F.lit(100.0 / min_pct) >= F.col("__total")).select(
+    # Exact decimal arithmetic: a cell at exactly the threshold share is kept.
+    threshold = F.col("__total") * F.lit(Decimal(str(min_pct)))
+    return with_total.where(F.col("n") * F.lit(100) >= threshold).select(
         "cell_lat", "cell_lon", "n", (F.col("n") * 100.0 / F.col("__total")).alias("pct")
     )
 

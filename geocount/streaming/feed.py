@@ -26,6 +26,7 @@ from geocount.operators.feed import feed_latest_events, new_feed_checkins
 from geocount.operators.neighbors import neighbor_counts_of
 from geocount.plans.versioned import read_latest, write_version
 from geocount.schema import CHECKIN_COLUMNS, FEED_SCHEMA
+from geocount.streaming.changes import changes_of, event_versions
 
 ResultFn = Callable[[DataFrame], DataFrame]
 
@@ -84,6 +85,101 @@ class FeedStream:
         return read_latest(self.spark, self.result_dir)
 
 
+class IncrementalCounts:
+    """A feed query whose counts table is updated from signed changes, batch by batch.
+
+    The source goes through :func:`geocount.streaming.changes.event_versions`
+    (per event id, its deliveries in the state store); each micro-batch's
+    signed changes are turned into ``(keys..., sign)`` rows by ``keys_fn``, summed,
+    and added to the previous version of the counts table, which is written
+    as version ``batch_id + 1``.  A replayed batch recomputes its version from
+    the one before it, so replays never double counts, and the work per batch
+    is the batch plus the (small) counts table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        state_dir: str,
+        keys_fn: Callable[[DataFrame], DataFrame],
+        keys: list[str],
+        pattern: str = "*.parquet",
+        max_files_per_trigger: int | None = None,
+    ) -> None:
+        self.spark = spark
+        self.source_dir = source_dir
+        self.state_dir = state_dir.rstrip("/")
+        self.keys_fn = keys_fn
+        self.keys = keys
+        self.pattern = pattern
+        self.max_files_per_trigger = max_files_per_trigger
+
+    @property
+    def result_dir(self) -> str:
+        return f"{self.state_dir}/counts"
+
+    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        from pyspark.sql.utils import AnalysisException
+
+        if batch_id == 0:
+            return None
+        try:
+            return spark.read.parquet(f"{self.result_dir}/v={batch_id}")
+        except AnalysisException:
+            return None
+
+    def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        deltas = self.keys_fn(changes_of(changes)).groupBy(*self.keys).agg(F.sum("sign").alias("__d"))
+        prev = self._previous(spark, batch_id)
+        if prev is None:
+            merged = deltas.select(*self.keys, F.col("__d").cast("bigint").alias("n"))
+        else:
+            merged = prev.join(deltas, self.keys, "full_outer").select(
+                *self.keys, (F.coalesce("n", F.lit(0)) + F.coalesce("__d", F.lit(0))).cast("bigint").alias("n")
+            )
+        write_version(merged.where(F.col("n") != 0), self.result_dir, version=batch_id + 1)
+
+    def run(self) -> None:
+        reader = self.spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", self.pattern)
+        if self.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        query = (
+            event_versions(reader.parquet(self.source_dir))
+            .writeStream.outputMode("update")
+            .foreachBatch(self._on_batch)
+            .option("checkpointLocation", f"{self.state_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+    def result(self) -> DataFrame | None:
+        return read_latest(self.spark, self.result_dir)
+
+
+def time_count_keys(changes: DataFrame) -> DataFrame:
+    """(grain, period, sign) rows of changes: UTC day yyyyMMdd and hour of day HH of the event time."""
+    return changes.where(F.col("ts").isNotNull()).select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("day").alias("grain"), F.date_format("ts", "yyyyMMdd").alias("period")),
+                F.struct(F.lit("hour").alias("grain"), F.date_format("ts", "HH").alias("period")),
+            )
+        ),
+        "sign",
+    )
+
+
+def grid_count_keys(changes: DataFrame) -> DataFrame:
+    """(cell_lat, cell_lon, sign) rows of changes with finite coordinates, truncated toward zero."""
+    cells = changes.where(is_finite("lat") & is_finite("lon")).select(
+        truncated_cell("lat").alias("cell_lat"), truncated_cell("lon").alias("cell_lon"), "sign"
+    )
+    return cells.where(F.col("cell_lat").isNotNull() & F.col("cell_lon").isNotNull())
+
+
 def latest_positions(deliveries: DataFrame) -> DataFrame:
     """Per user, the valid event of the deduplicated feed with the greatest ts (ties: greatest event_id)."""
     events = feed_latest_events(deliveries).where(is_valid_point("lat", "lon"))

@@ -108,3 +108,32 @@ def test_line_ingest_exactly_once(spark):
     got = job.typed()
     assert_same_rows(got.collect(), read_checkin_lines(lines).collect(), got.columns)
     assert job.quarantine().count() + got.count() == lines.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "keys_fn,keys,batch_fn",
+    [
+        (live.time_count_keys, ["grain", "period"], live.feed_time_counts),
+        (live.grid_count_keys, ["cell_lat", "cell_lon"], live.feed_grid_counts),
+    ],
+    ids=["time", "grid"],
+)
+def test_incremental_counts_survive_restart(spark, folder, keys_fn, keys, batch_fn):
+    root = data_root()
+    path = f"{root}/{folder}" if os.path.isdir(f"{root}/{folder}") else f"{root}/../{folder}"
+    feed = read_table(spark, path, "checkin_feed")
+    work = tempfile.mkdtemp(prefix="run-")
+    source = f"{work}/source"
+    os.makedirs(source)
+    chunks = _split(feed, "arrived_at", 5, f"{work}/chunks")
+    for i in (0, 1):
+        _land(spark, chunks[i], source, i)
+    live.IncrementalCounts(spark, source, f"{work}/state", keys_fn, keys, max_files_per_trigger=1).run()
+    for i in (2, 3, 4):
+        _land(spark, chunks[i], source, i)
+    job = live.IncrementalCounts(spark, source, f"{work}/state", keys_fn, keys, max_files_per_trigger=2)
+    job.run()
+    job.run()
+    got = job.result()
+    assert_same_rows(got.collect(), batch_fn(feed).collect(), got.columns)
