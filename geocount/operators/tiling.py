@@ -10,22 +10,22 @@ checkpointed first so that partition numbers stay fixed between the steps.
 
 Balanced tiles split at per-tile upper medians on alternating axes.  Tile
 membership depends only on a row's coordinates, so the rounds run on distinct
-coordinates with their multiplicities and the final tile is joined back to
-the rows.
+coordinates with their multiplicities, and the collected pivots (at most
+2**depth) turn into a column expression evaluated on every row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocount.config import checkpoint_dir
+from geocount.config import checkpoint_dir, materialize
 from geocount.functions.geo import is_valid_point
 
-# Largest number of groups whose pivots are broadcast to every task.
-BROADCAST_MAX_GROUPS = 100_000
+# Deepest tiling allowed: 2**MAX_DEPTH pivots per round are kept on the driver as parameters.
+MAX_DEPTH = 16
 
 
 def upper_medians(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -90,59 +90,63 @@ def approx_median_split(checkins: DataFrame, key: str = "lat", accuracy: int = 1
     return kept.withColumn("pivot", pivot).withColumn("side", side_of(key))
 
 
-def _tile_rounds(points: DataFrame, depth: int, pivots_fn) -> DataFrame:
-    """Run ``depth`` rounds of median splits on distinct points (lat, lon, __w), latitude first."""
-    tiles = points.withColumn("tile", F.lit(0))
+def tile_expression(points: DataFrame, depth: int, pivots_fn) -> Column:
+    """The tile of a row as a column expression of its (lat, lon), after ``depth`` median splits.
+
+    Latitude is split first, then the axes alternate.  A round has at most
+    2**round pivots, a bounded parameter table, so ``pivots_fn(points with
+    tile, axis)`` is collected and folded into a map lookup; each round is one
+    aggregation pass over ``points`` and no tile table is joined or stored.
+    """
+    if depth > MAX_DEPTH:
+        raise ValueError(f"depth {depth} exceeds {MAX_DEPTH}")
+    tile = F.lit(0)
     for r in range(depth):
         axis = "lat" if r % 2 == 0 else "lon"
-        pivots = pivots_fn(tiles, axis)
-        tiles = (
-            tiles.join(F.broadcast(pivots), "tile")
-            .withColumn(
-                "tile",
-                (F.col("tile") * 2 + F.when(F.col(axis) >= F.col("pivot"), 1).otherwise(0)).cast("int"),
-            )
-            .drop("pivot")
-        )
-        tiles = tiles.checkpoint(eager=True)
-    return tiles
+        pivots = {row["tile"]: row["pivot"] for row in pivots_fn(points.withColumn("tile", tile), axis).collect()}
+        if not pivots:
+            break
+        lookup = F.create_map(*[x for t, p in sorted(pivots.items()) for x in (F.lit(t), F.lit(p))])
+        up = F.coalesce(F.col(axis) >= F.element_at(lookup, tile), F.lit(False))
+        tile = (tile * 2 + F.when(up, 1).otherwise(0)).cast("int")
+    return tile
+
+
+def _valid(checkins: DataFrame) -> DataFrame:
+    return checkins.where(F.col("ts").isNotNull() & is_valid_point("lat", "lon"))
 
 
 def balanced_tiles(checkins: DataFrame, depth: int = 6) -> DataFrame:
-    """Assign valid check-ins to 2**depth tiles by exact upper-median splits on alternating axes."""
-    checkpoint_dir(checkins.sparkSession)
-    valid = checkins.where(F.col("ts").isNotNull() & is_valid_point("lat", "lon"))
-    points = valid.groupBy(
-        (F.col("lat") + F.lit(0.0)).alias("lat"), (F.col("lon") + F.lit(0.0)).alias("lon")
-    ).agg(F.count(F.lit(1)).alias("__w"))
+    """Assign valid check-ins to 2**depth tiles by exact upper-median splits on alternating axes.
+
+    Rounds run on the distinct coordinates with their multiplicities (saved
+    once), since a row's tile depends only on its coordinates; the final tile
+    is then computed on every row by the collected pivots, without a join.
+    """
+    valid = _valid(checkins)
+    points = materialize(
+        valid.groupBy((F.col("lat") + F.lit(0.0)).alias("lat"), (F.col("lon") + F.lit(0.0)).alias("lon")).agg(
+            F.count(F.lit(1)).alias("__w")
+        )
+    )
 
     def exact(tiles: DataFrame, axis: str) -> DataFrame:
         counts = tiles.groupBy("tile", axis).agg(F.sum("__w").alias("__w"))
         return upper_medians(counts, ["tile"], axis, "__w")
 
-    tiles = _tile_rounds(points, depth, exact).select("lat", "lon", "tile")
-    return _attach_tiles(valid, tiles)
+    tile = tile_expression(points, depth, exact)
+    return valid.select("user_id", "ts", "lat", "lon", "loc_id", tile.alias("tile"))
 
 
 def approx_balanced_tiles(checkins: DataFrame, depth: int = 6, accuracy: int = 10_000) -> DataFrame:
-    """As :func:`balanced_tiles` with per-tile approximate medians: one aggregation pass per round."""
-    checkpoint_dir(checkins.sparkSession)
-    valid = checkins.where(F.col("ts").isNotNull() & is_valid_point("lat", "lon"))
-    points = valid.groupBy(
-        (F.col("lat") + F.lit(0.0)).alias("lat"), (F.col("lon") + F.lit(0.0)).alias("lon")
-    ).agg(F.count(F.lit(1)).alias("__w"))
+    """As :func:`balanced_tiles` with per-tile approximate medians: one sketch pass per round."""
+    valid = _valid(checkins)
 
     def approx(tiles: DataFrame, axis: str) -> DataFrame:
-        # The sketch takes no weights, so each distinct point is fed once per check-in.
-        expanded = tiles.select("tile", axis, F.explode(F.array_repeat(F.lit(1), F.col("__w").cast("int"))))
-        return expanded.groupBy("tile").agg(F.percentile_approx(axis, 0.5, accuracy).alias("pivot"))
-
-    tiles = _tile_rounds(points, depth, approx).select("lat", "lon", "tile")
-    return _attach_tiles(valid, tiles)
-
+        return tiles.groupBy("tile").agg(F.percentile_approx(axis, 0.5, accuracy).alias("pivot"))
 
-def _attach_tiles(valid: DataFrame, tiles: DataFrame) -> DataFrame:
-    return valid.join(tiles, ["lat", "lon"]).select("user_id", "ts", "lat", "lon", "loc_id", "tile")
+    tile = tile_expression(valid, depth, approx)
+    return valid.select("user_id", "ts", "lat", "lon", "loc_id", tile.alias("tile"))
 
 
 def tile_summary(tiled: DataFrame) -> DataFrame:
