@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from geocount.functions.geo import is_valid_point
 from geocount.functions.timefmt import cutoff_literal
-from geocount.schema import CHECKIN_COLUMNS
 
 
 def checkins_until(checkins: DataFrame, cutoff: str | dt.datetime) -> DataFrame:
