@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocount.config import spread, use_utc
-from geocount.operators import approx, feed, filters, neighbors, quality, snapshot, stats, tiling, trends
+from geocount.operators import approx, feed, filters, neighbors, quality, sampling, snapshot, stats, tiling, trends
 from geocount.plans import layouts, reports
 from geocount.plans.outputs import job_dir
 from geocount.plans.requests import NEIGHBOR_HEADER, report_name, run_requests
@@ -102,14 +102,8 @@ def sample_checkins_job(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE
     """About ``n`` raw lines drawn with replacement; saved as rows and as one gzip text file."""
     lines = _table(spark, data_dir, "checkin_lines").select("line_id", "value")
     out = job_dir(spark, data_dir, "sample")
-    total = lines.count()
-    if total == 0:
-        drawn = lines.limit(0)
-    else:
-        drawn = lines.sample(withReplacement=True, fraction=n / total, seed=seed)
-    rows = _saved(drawn, f"{out}/rows")
-    # The sample is bounded by n, so one task writes the single gzip file.
-    rows.select("value").coalesce(1).write.mode("overwrite").option("compression", "gzip").text(f"{out}/lines")
+    drawn = sampling.sample_lines(lines, n, seed)
+    text.write_sample(_saved(drawn, f"{out}/rows"), f"{out}/lines")
     return drawn
 
 

@@ -120,3 +120,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(
         F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "value"
     )
+
+
+def write_sample(values: DataFrame, path: str) -> None:
+    """Write a sample's ``value`` column as one gzip text file that the line reader can read back.
+
+    Samples are bounded by their requested size, so one task writes them;
+    the target folder is replaced.
+    """
+    values.select("value").coalesce(1).write.mode("overwrite").option("compression", "gzip").text(path)
