@@ -137,3 +137,29 @@ def test_incremental_counts_survive_restart(spark, folder, keys_fn, keys, batch_
     job.run()
     got = job.result()
     assert_same_rows(got.collect(), batch_fn(feed).collect(), got.columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("keep", [1, 8])
+def test_incremental_positions_survive_restart(spark, monkeypatch, folder, keep):
+    from geocount.streaming import positions
+
+    monkeypatch.setattr(positions, "K", keep)
+    root = data_root()
+    path = f"{root}/{folder}" if os.path.isdir(f"{root}/{folder}") else f"{root}/../{folder}"
+    feed = read_table(spark, path, "checkin_feed")
+    work = tempfile.mkdtemp(prefix="run-")
+    source = f"{work}/source"
+    os.makedirs(source)
+    chunks = _split(feed, "arrived_at", 5, f"{work}/chunks")
+    for i in (0, 1):
+        _land(spark, chunks[i], source, i)
+    positions.IncrementalPositions(spark, source, f"{work}/state", max_files_per_trigger=1).run()
+    for i in (2, 3, 4):
+        _land(spark, chunks[i], source, i)
+    job = positions.IncrementalPositions(spark, source, f"{work}/state", max_files_per_trigger=1)
+    job.run()
+    got = positions.positions_of(job.table())
+    assert_same_rows(got.collect(), live.latest_positions(feed).collect(), got.columns)
+    table = job.table()
+    assert table.where(F.size("top") > keep).count() == 0
