@@ -163,3 +163,26 @@ def test_incremental_positions_survive_restart(spark, monkeypatch, folder, keep)
     assert_same_rows(got.collect(), live.latest_positions(feed).collect(), got.columns)
     table = job.table()
     assert table.where(F.size("top") > keep).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("keep", [1, 8])
+def test_incremental_global_stats_survive_restart(spark, monkeypatch, folder, keep):
+    from geocount.streaming import stats
+
+    monkeypatch.setattr(stats, "K", keep)
+    root = data_root()
+    path = f"{root}/{folder}" if os.path.isdir(f"{root}/{folder}") else f"{root}/../{folder}"
+    feed = read_table(spark, path, "checkin_feed")
+    work = tempfile.mkdtemp(prefix="run-")
+    source = f"{work}/source"
+    os.makedirs(source)
+    chunks = _split(feed, "arrived_at", 4, f"{work}/chunks")
+    _land(spark, chunks[0], source, 0)
+    stats.IncrementalGlobalStats(spark, source, f"{work}/state", max_files_per_trigger=1).run()
+    for i in (1, 2, 3):
+        _land(spark, chunks[i], source, i)
+    job = stats.IncrementalGlobalStats(spark, source, f"{work}/state", max_files_per_trigger=1)
+    job.run()
+    got = job.result()
+    assert_same_rows(got.collect(), live.feed_global_stats(feed).collect(), got.columns)
