@@ -1,16 +1,17 @@
-"""Live views of the check-in feed, exactly once across restarts.
-
-A feed job is a Structured Streaming query over a folder where delivery files
-land.  Its ``foreachBatch`` sink first writes the micro-batch's deliveries to
-a durable log partitioned by batch id (a replayed batch overwrites its own
-partition, so replays never double rows), then refreshes the job's result
-table from the log with the batch operators and commits it as version
-``batch_id + 1``.  The streaming checkpoint records which files were
-consumed, so a restart continues where the last committed batch ended.
-
-Because every result is a function of the whole deduplicated feed (the latest
-delivery per event), late events land in their own periods and cells, and a
-redelivery that changes an event replaces its earlier version.
+"""Live views of the check-in feed.
+
+``IncrementalCounts`` keeps a counts table current from the signed change
+stream of :mod:`geocount.streaming.changes`: each micro-batch adds its summed
+changes to the previous version, so the work per batch is the batch plus the
+small table.  ``FeedStream`` is the simple general form for any other view:
+its ``foreachBatch`` sink writes the batch's deliveries to a durable log
+partitioned by batch id (a replayed batch overwrites its own partition) and
+refreshes the result from the whole log with a batch operator.
+
+The batch definitions below (latest positions, time and grid counts, global
+figures over the deduplicated feed) state what each live view must equal
+once all deliveries are in; late events land in their own periods and cells,
+and a redelivery that changes an event replaces its earlier version.
 """
 
 from __future__ import annotations

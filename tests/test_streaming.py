@@ -70,18 +70,25 @@ def test_feed_stream_survives_restart(spark, feed, fn):
     assert log.count() == feed.count()
 
 
-def test_append_stream_equals_merge(spark, feed):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_append_stream_equals_merge(spark, folder):
+    from geocount.streaming.append import IncrementalAppend
+
+    root = data_root()
+    path = f"{root}/{folder}" if os.path.isdir(f"{root}/{folder}") else f"{root}/../{folder}"
+    feed = read_table(spark, path, "checkin_feed")
+    base = read_table(spark, path, "user_checkins")
     work = tempfile.mkdtemp(prefix="run-")
     source = f"{work}/source"
     os.makedirs(source)
-    base = read_table(spark, f"{data_root()}/sf0.01", "user_checkins")
     chunks = _split(feed, "arrived_at", 3, f"{work}/chunks")
     for i, c in enumerate(chunks):
         _land(spark, c, source, i)
-        job = live.FeedStream(spark, source, f"{work}/state", live.appended_events(base), max_files_per_trigger=1)
+        job = IncrementalAppend(spark, source, f"{work}/state", base, max_files_per_trigger=1)
         job.run()
-    got = base.unionByName(job.result())
+    got = job.result()
     assert_same_rows(got.collect(), merge_feed(base, feed).collect(), got.columns)
+    assert job.appended().select("event_id").distinct().count() == job.appended().count()
 
 
 def test_merge_is_idempotent(spark, feed):
