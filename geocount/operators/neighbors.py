@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocount.config import materialize
-from geocount.operators.snapshot import snapshot_as_of, snapshots_at
+from geocount.functions.timefmt import cutoff_literal
+from geocount.operators.snapshot import as_utc, snapshot_as_of, snapshots_at
 from geocount.operators.spatial import (
     box_counts,
     box_point_pairs,
@@ -195,12 +196,9 @@ def neighbor_count_series(
         F.max("n_neighbors").alias("max_neighbors"),
         F.count(F.when(F.col("n_neighbors") == 0, 1)).alias("n_zero"),
     )
-    from geocount.operators.snapshot import _as_utc
-    from geocount.functions.timefmt import cutoff_literal
-
     spark = checkins.sparkSession
     all_cuts = spark.range(1).select(
-        F.explode(F.array(*[cutoff_literal(c) for c in sorted({_as_utc(c) for c in cutoffs})])).alias("cutoff")
+        F.explode(F.array(*[cutoff_literal(c) for c in sorted({as_utc(c) for c in cutoffs})])).alias("cutoff")
     )
     return all_cuts.join(summary, "cutoff", "left").select(
         "cutoff",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocount.functions.geo import is_valid_point
-from geocount.functions.timefmt import cutoff_literal
+from geocount.functions.timefmt import cutoff_literal, parse_cutoff
 
 
 def checkins_until(checkins: DataFrame, cutoff: str | dt.datetime) -> DataFrame:
@@ -50,13 +50,12 @@ def snapshot_as_of(checkins: DataFrame, cutoff: str | dt.datetime, valid_only: b
 
 
 def _cutoff_array(cutoffs: Sequence[str | dt.datetime]):
-    lits = sorted({_as_utc(c) for c in cutoffs})
+    lits = sorted({as_utc(c) for c in cutoffs})
     return F.array(*[cutoff_literal(c) for c in lits])
 
 
-def _as_utc(c: str | dt.datetime) -> dt.datetime:
-    from geocount.functions.timefmt import parse_cutoff
-
+def as_utc(c: str | dt.datetime) -> dt.datetime:
+    """A cutoff as an aware UTC datetime (text is parsed; naive datetimes are taken as UTC)."""
     if isinstance(c, str):
         return parse_cutoff(c)
     return c if c.tzinfo else c.replace(tzinfo=dt.timezone.utc)

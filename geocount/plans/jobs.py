@@ -19,8 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocount.config import spread, use_utc
+from geocount.functions.geo import with_neighborhood_box
 from geocount.operators import approx, feed, filters, neighbors, quality, sampling, snapshot, stats, tiling, trends
+from geocount.operators import sites as sites_ops
 from geocount.plans import layouts, reports
+from geocount.plans.merge import merge_into_table
 from geocount.plans.outputs import job_dir
 from geocount.plans.requests import NEIGHBOR_HEADER, report_name, run_requests
 from geocount.sources import lines as text
@@ -241,8 +244,6 @@ def box_occupancy_as_of_job(spark: SparkSession, data_dir: str, cutoff: str = CU
 
 def neighborhood_boxes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catchment box of every probe site; null corners for a null site or size, or size <= 0."""
-    from geocount.functions.geo import with_neighborhood_box
-
     sites = _table(spark, data_dir, "probe_sites")
     boxes = with_neighborhood_box(sites, F.col("km"))
     ok = F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.col("km") > 0)
@@ -266,9 +267,7 @@ def site_catchment_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_radius_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per probe site: valid check-ins and distinct users within its radius, over all times."""
-    from geocount.operators.sites import site_radius_visitors
-
-    return site_radius_visitors(_table(spark, data_dir, "probe_sites"), _checkins(spark, data_dir))
+    return sites_ops.site_radius_visitors(_table(spark, data_dir, "probe_sites"), _checkins(spark, data_dir))
 
 
 def users_by_location_job(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
@@ -374,8 +373,6 @@ def feed_latest_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feed_into_checkins_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the check-in table with the feed's new events merged in; a rerun gives the same table."""
-    from geocount.plans.merge import merge_into_table
-
     return merge_into_table(
         spark, _checkins(spark, data_dir), _table(spark, data_dir, "checkin_feed"),
         job_dir(spark, data_dir, "merged_checkins"),
