@@ -83,7 +83,7 @@ def test_outputs_follow_the_session_setting(spark, scratch_dir):
     spark.conf.set(OUTPUT_DIR_KEY, f"{scratch_dir}/elsewhere")
     try:
         jobs.dedup_checkins_job(spark, _sf("sf0.001"))
-        assert glob.glob(f"{scratch_dir}/elsewhere/*/dedup_checkins")
+        assert glob.glob(f"{scratch_dir}/elsewhere/*/*/dedup_checkins")
     finally:
         if old is None:
             spark.conf.unset(OUTPUT_DIR_KEY)
