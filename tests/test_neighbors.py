@@ -116,3 +116,21 @@ def test_counts_do_not_depend_on_partitioning(spark, checkins):
     a = _as_dict(neighbors.neighbor_counts(checkins, CUTOFF, 5.0), "n_neighbors")
     b = _as_dict(neighbors.neighbor_counts(many, CUTOFF, 5.0), "n_neighbors")
     assert a == b
+
+
+@pytest.mark.parametrize("fraction", [0.25, 1.0, 3.0])
+def test_counts_do_not_depend_on_cell_size(spark, monkeypatch, fraction):
+    from geocount.operators import spatial
+    from geocount.sources.tables import read_table
+    from tests.conftest import data_root
+
+    checkins = read_table(spark, f"{data_root()}/sf0.01", "user_checkins")
+    base = {r.user_id: (r.n_neighbors, r.n_box_users) for r in
+            neighbors.neighbor_counts_of(neighbors.position_snapshot(checkins, "20220415"), 5.0).collect()}
+    monkeypatch.setattr(spatial, "CELL_FRACTION", fraction)
+    other = {r.user_id: (r.n_neighbors, r.n_box_users) for r in
+             neighbors.neighbor_counts_of(neighbors.position_snapshot(checkins, "20220415"), 5.0).collect()}
+    assert other == base
+    radius = _as_dict(neighbors.radius_user_counts(checkins, "20220415", 5.0), "n_users")
+    monkeypatch.setattr(spatial, "CELL_FRACTION", 0.5)
+    assert radius == _as_dict(neighbors.radius_user_counts(checkins, "20220415", 5.0), "n_users")
