@@ -79,6 +79,8 @@ def hotspot_monthly_series(checkins: DataFrame, min_pct: float = 0.1) -> DataFra
         truncated_cell("lon").alias("cell_lon"),
         F.date_format("ts", "yyyyMM").alias("month"),
     ).agg(F.count(F.lit(1)).alias("n"))
+    # Each hotspot holds at least min_pct percent of all rows, so there are at
+    # most 100 / min_pct of them (1000 by default): a bounded broadcast.
     return monthly.join(F.broadcast(spots), ["cell_lat", "cell_lon"]).select(
         "cell_lat", "cell_lon", "month", "n"
     )
