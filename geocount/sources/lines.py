@@ -106,15 +106,36 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text files (plain or gzip) as lines with file name and line number.
+    """Raw text files (plain or gzip) as lines with file name, 1-based line number and a line id.
 
-    Line numbers need one pass per file in order; gzip files are not
-    splittable anyway, and plain files are numbered by a window per file.
+    Lines are numbered without gathering a file in one task: each input split
+    numbers its own lines (splits of one file are read in order), and a small
+    table of per-split line counts (one row per split) gives every split its
+    offset within its file.  Gzip files are a single split each anyway.
     """
-    raw = spark.read.text(path).withColumn("file_name", F.input_file_name())
-    raw = raw.withColumn("__mono", F.monotonically_increasing_id())
-    w = Window.partitionBy("file_name").orderBy("__mono")
-    numbered = raw.withColumn("line_no", F.row_number().over(w).cast("bigint"))
+    raw = spark.read.text(path).select(
+        "value",
+        F.input_file_name().alias("file_name"),
+        F.spark_partition_id().alias("__split"),
+        F.monotonically_increasing_id().alias("__mono"),
+    )
+    within = raw.withColumn(
+        "__pos", F.row_number().over(Window.partitionBy("file_name", "__split").orderBy("__mono"))
+    )
+    counts = raw.groupBy("file_name", "__split").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select(
+        "file_name",
+        "__split",
+        F.coalesce(
+            F.sum("__n").over(
+                Window.partitionBy("file_name").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("__off"),
+    )
+    numbered = within.join(offsets, ["file_name", "__split"]).withColumn(
+        "line_no", (F.col("__off") + F.col("__pos")).cast("bigint")
+    )
     return numbered.select(
         F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "value"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from geocount.sources.lines import parse_lines, quarantine_lines, read_checkin_lines
+from geocount.sources.lines import parse_lines, quarantine_lines, read_checkin_lines, read_text_lines
 
 UTC = dt.timezone.utc
 
@@ -81,3 +81,27 @@ def test_parse_does_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert instant == int(dt.datetime(2010, 10, 12, 23, 58, 3, tzinfo=UTC).timestamp())
+
+
+def test_text_lines_are_numbered_per_file(spark, scratch_dir):
+    import gzip
+    import os
+
+    folder = f"{scratch_dir}/text"
+    os.makedirs(folder, exist_ok=True)
+    # Lines made up for the test: two plain files and one gzip file.
+    a = [f"{i} 2010-10-12T23:58:03Z 1.5 2.5 {i}" for i in range(3000)]
+    b = ["header", "", "7 2010-10-12T23:58:03Z 1 2 3"]
+    open(f"{folder}/a.txt", "w").write("\n".join(a) + "\n")
+    open(f"{folder}/b.txt", "w").write("\n".join(b) + "\n")
+    with gzip.open(f"{folder}/c.txt.gz", "wt") as fh:
+        fh.write("\n".join(a[:10]) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.value for r in read_text_lines(spark, folder).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [lines[("a.txt", i + 1)] for i in range(3000)] == a
+    assert [lines[("b.txt", i + 1)] for i in range(3)] == b
+    assert [lines[("c.txt.gz", i + 1)] for i in range(10)] == a[:10]
+    assert len(lines) == 3013
