@@ -25,6 +25,7 @@ from geocount.operators import sites as sites_ops
 from geocount.plans import layouts, reports
 from geocount.plans.merge import merge_into_table
 from geocount.plans.outputs import job_dir
+from geocount.plans.versioned import write_version
 from geocount.plans.requests import NEIGHBOR_HEADER, report_name, run_requests
 from geocount.sources import lines as text
 from geocount.sources.reports import write_report
@@ -48,13 +49,14 @@ def _checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved(df: DataFrame, path: str) -> DataFrame:
-    """Write a (bounded) result once and read it back for the job's own report writes.
+    """Write a result once, as a new version under ``path``, and return that version.
 
-    Jobs return their lazy plan over the inputs rather than this copy, so a
-    rerun that replaces the copy never invalidates a result handed out before.
+    The job's reports and its caller both read the saved copy, so the input is
+    scanned once; versions are never overwritten, so a rerun cannot invalidate
+    a result handed out before (see :mod:`geocount.plans.versioned`).
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    version = write_version(df, path)
+    return df.sparkSession.read.parquet(f"{path}/v={version}")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,9 +78,7 @@ def read_checkins_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the rejected raw lines with a reason."""
-    result = text.quarantine_lines(_lines(spark, data_dir))
-    result.write.mode("overwrite").parquet(job_dir(spark, data_dir, "quarantine"))
-    return result
+    return _saved(text.quarantine_lines(_lines(spark, data_dir)), job_dir(spark, data_dir, "quarantine"))
 
 
 def read_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,45 +106,46 @@ def sample_checkins_job(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE
     lines = _table(spark, data_dir, "checkin_lines").select("line_id", "value")
     out = job_dir(spark, data_dir, "sample")
     drawn = sampling.sample_lines(lines, n, seed)
-    text.write_sample(_saved(drawn, f"{out}/rows"), f"{out}/lines")
-    return drawn
+    saved = _saved(drawn, f"{out}/rows")
+    text.write_sample(saved, f"{out}/lines")
+    return saved
 
 
 # Statistics and reports -------------------------------------------------------
 
 def stats_global_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "reports")
-    result = stats.stats_global(_checkins(spark, data_dir))
-    reports.write_global_report(_saved(result, f"{out}/stats_global"), out)
+    result = _saved(stats.stats_global(_checkins(spark, data_dir)), f"{out}/stats_global")
+    reports.write_global_report(result, out)
     return result
 
 
 def time_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "reports")
-    result = stats.time_counts(_checkins(spark, data_dir))
-    reports.write_time_reports(_saved(result, f"{out}/time_counts"), out)
+    result = _saved(stats.time_counts(_checkins(spark, data_dir)), f"{out}/time_counts")
+    reports.write_time_reports(result, out)
     return result
 
 
 def top_users_job(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     out = job_dir(spark, data_dir, "reports")
-    result = stats.top_users(_checkins(spark, data_dir), k)
-    reports.write_top_users_report(_saved(result, f"{out}/top_users"), out)
+    result = _saved(stats.top_users(_checkins(spark, data_dir), k), f"{out}/top_users")
+    reports.write_top_users_report(result, out)
     return result
 
 
 def grid_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "reports")
-    result = stats.grid_counts(_checkins(spark, data_dir))
-    reports.write_location_report(_saved(result, f"{out}/grid_counts"), out)
+    result = _saved(stats.grid_counts(_checkins(spark, data_dir)), f"{out}/grid_counts")
+    reports.write_location_report(result, out)
     return result
 
 
 def write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid-count report as numbered lines; also written as a CSV file."""
     out = job_dir(spark, data_dir, "report")
-    cells = stats.grid_counts(_checkins(spark, data_dir))
-    reports.write_location_report(_saved(cells, f"{out}/grid_counts"), out)
+    cells = _saved(stats.grid_counts(_checkins(spark, data_dir)), f"{out}/grid_counts")
+    reports.write_location_report(cells, out)
     return reports.location_report_lines(cells)
 
 
@@ -160,10 +161,9 @@ def statistics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     reports.write_time_reports(stats.time_from_summary(saved), out)
     reports.write_top_users_report(stats.top_from_summary(saved, TOP_K), out)
     reports.write_location_report(stats.grid_from_summary(saved), out)
-    summary = stats.summary_counts(checkins)
     return reports.statistics_rows(
-        stats.global_from_summary(summary), stats.time_from_summary(summary),
-        stats.top_from_summary(summary, TOP_K), stats.grid_from_summary(summary),
+        stats.global_from_summary(saved), stats.time_from_summary(saved),
+        stats.top_from_summary(saved, TOP_K), stats.grid_from_summary(saved),
     )
 
 
@@ -323,7 +323,7 @@ def snapshot_report_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = saved.groupBy("bin_start").agg(F.count(F.lit(1)).alias("n_users"))
     write_report(hist, f"{out}/neighbor_histogram.csv", ["bin_start", "n_users"],
                  "bin_start;number of users", [("bin_start", False)], single_file=True)
-    return bundle
+    return saved
 
 
 def neighbor_requests_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,9 +358,7 @@ def tile_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_checkins_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the table without exact repeated rows."""
-    result = quality.dedup_checkins(_checkins(spark, data_dir))
-    result.write.mode("overwrite").parquet(job_dir(spark, data_dir, "dedup_checkins"))
-    return result
+    return _saved(quality.dedup_checkins(_checkins(spark, data_dir)), job_dir(spark, data_dir, "dedup_checkins"))
 
 
 def validate_checkins_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocount.plans.versioned import write_version
 from geocount.schema import CHECKIN_COLUMNS
 from geocount.sources.lines import PARSED_COLUMNS, accepted_rows, parse_lines, rejected_rows
 
@@ -20,9 +21,13 @@ LAYOUT_ORDERS = {"by_user": ["user_id", "ts"], "by_time": ["ts"]}
 
 
 def stage_parse(spark: SparkSession, lines: DataFrame, staging_path: str) -> DataFrame:
-    """Parse and validate every line once; write and return the staged result."""
-    parse_lines(lines).write.mode("overwrite").parquet(staging_path)
-    return spark.read.parquet(staging_path)
+    """Parse and validate every line once; write it as a new version and return it.
+
+    Versions are never overwritten, so rows handed out by an earlier run stay
+    readable after a rerun.
+    """
+    version = write_version(parse_lines(lines), staging_path)
+    return spark.read.parquet(f"{staging_path}/v={version}")
 
 
 def write_quarantine(staged: DataFrame, path: str) -> None:
@@ -49,6 +54,4 @@ def prepare(
     write_quarantine(staged, f"{out_dir}/quarantine")
     for name in layouts:
         write_layout(staged, f"{out_dir}/layouts/{name}", LAYOUT_ORDERS[name])
-    # The returned rows are planned over the input, not the staging table, so a
-    # later run that replaces the staging table cannot invalidate them.
-    return accepted_rows(parse_lines(lines)).select(*PARSED_COLUMNS)
+    return accepted_rows(staged).select(*PARSED_COLUMNS)

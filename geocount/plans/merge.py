@@ -14,6 +14,5 @@ def merge_into_table(spark: SparkSession, checkins: DataFrame, feed: DataFrame,
     The merge is deterministic, so a rerun after a stop writes the same rows
     again as a new version; the old version stays readable until then.
     """
-    merged = merge_feed(checkins, feed)
-    write_version(merged, table_root)
-    return merged
+    version = write_version(merge_feed(checkins, feed), table_root)
+    return spark.read.parquet(f"{table_root}/v={version}")
