@@ -111,7 +111,7 @@ def run_requests(spark: SparkSession, requests: DataFrame, checkins: DataFrame,
     # One job writes every request's report; the name table is bounded by MAX_QUESTIONS.
     per_report = results.join(F.broadcast(names), "qkey")
     write_reports(per_report, f"{out_dir}/reports", "report", ["user_id", "n_neighbors"],
-                  NEIGHBOR_HEADER, [("user_id", False)])
+                  NEIGHBOR_HEADER, [("user_id", False)], names=names.select("report"))
     # The request table is bounded by MAX_QUESTIONS, so it is broadcast.
     ids = F.broadcast(valid.select("request_id", "qkey"))
     return results.join(ids, "qkey").select("request_id", "user_id", "n_neighbors")

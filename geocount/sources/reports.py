@@ -114,18 +114,22 @@ def write_reports(
     order: Order,
     sep: str = ";",
     line_sep: str = "\r\n",
+    names: DataFrame | None = None,
 ) -> None:
     """Write one report per value of ``report_col`` in a single job.
 
     Reports land in ``<folder>/<report_col>=<value>/``.  Lines are
     range-partitioned by (report, header first, order), so each report's
     part files are contiguous and in line order, its header in the first.
+    ``names`` (one column ``report_col``) lists reports to write even when
+    they have no rows, as a header alone.
     """
     body = df.select(
         F.col(report_col).alias("__r"), F.lit(1).alias("__h"), *_key_values(order),
         render_line(columns, sep).alias("line"),
     )
-    heads = df.select(F.col(report_col).alias("__r")).distinct().select(
+    listed = names if names is not None else df.select(report_col)
+    heads = listed.select(F.col(report_col).alias("__r")).distinct().select(
         "__r", F.lit(0).alias("__h"), *[F.lit(None).cast(body.schema[f"__k{i}"].dataType).alias(f"__k{i}")
                                         for i in range(len(order))],
         F.lit(header).alias("line"),

@@ -89,3 +89,15 @@ def test_outputs_follow_the_session_setting(spark, scratch_dir):
             spark.conf.unset(OUTPUT_DIR_KEY)
         else:
             spark.conf.set(OUTPUT_DIR_KEY, old)
+
+
+def test_every_valid_request_gets_a_report(spark):
+    from geocount.config import local_path
+
+    jobs.neighbor_requests_run_job(spark, _sf())
+    folder = local_path(job_dir(spark, _sf(), "requests", "reports"))
+    names = {p.rsplit("=", 1)[-1] for p in glob.glob(f"{folder}/report=*")}
+    # 20210228 lies before every check-in: its report is the header alone.
+    assert "num_neighbors_20210228_5.0.csv" in names
+    body = "".join(open(p, newline="").read() for p in sorted(glob.glob(f"{folder}/report=num_neighbors_20210228_5.0.csv/part-*")))
+    assert body == "CustomerId;number of neighbors\r\n"
