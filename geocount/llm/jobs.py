@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocount.llm import decontamination, piece_encoding, token_files
+from geocount.llm import decontamination, piece_encoding, quality, token_files, vector_search
 from geocount.llm.stored import new_folder
 from geocount.sources.tables import table_path
 
@@ -62,3 +62,21 @@ def find_benchmark_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(as_text, ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
     )
+
+
+def search_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others, by exact integer inner product."""
+    return vector_search.search(_table(spark, data_dir, "embeddings"), F.col("id") % 100 == 0)
+
+
+def held_out() -> Column:
+    """Whether a document is kept out of all training: a fifth of them, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def score_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents from a model that never saw the labels of a fifth of them."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality.fit(docs, _table(spark, data_dir, "labels").where(~held_out()))
+    scored = quality.score(docs, model, keep=["doc_id"])
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
