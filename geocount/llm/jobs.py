@@ -12,7 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocount.llm import decontamination, piece_encoding, quality, token_files, vector_search
+from geocount.llm import (
+    decontamination,
+    license_scan,
+    line_dedup,
+    piece_encoding,
+    quality,
+    reply_trees,
+    token_files,
+    vector_search,
+)
 from geocount.llm.stored import new_folder
 from geocount.sources.tables import table_path
 
@@ -80,3 +89,33 @@ def score_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit(docs, _table(spark, data_dir, "labels").where(~held_out()))
     scored = quality.score(docs, model, keep=["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def find_licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices and texts in all documents, with their lines."""
+    return license_scan.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line of the corpus."""
+    return line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and read them back: turns, text to learn from, and length."""
+    formatted = reply_trees.format_trees(reply_trees.thread(turns))
+    read = formatted.select(
+        F.col("tree").alias("conv_id"),
+        reply_trees.read_turns(F.col("formatted")).alias("turns"),
+        F.array_join(reply_trees.read_learnt(F.col("formatted"), F.col("learn")), "").alias("learnt"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
