@@ -25,11 +25,10 @@ from pyspark.sql import types as T
 
 from geocount.config import materialize
 from geocount.llm.arrow_rows import add_columns
+from geocount.llm.rarity import BUCKETS, token_levels
 from geocount.llm.words import LETTERS_AND_DIGITS, word_hashes
 
 WINDOW = 13
-#: Words are counted in so many buckets by hash; the counts only order tokens by rarity.
-BUCKETS = 1 << 16
 #: Items go to the tasks in blocks of about so many words (some 30 MB).
 BLOCK_WORDS = 1_000_000
 #: Candidate runs that are verified at a time.
@@ -39,24 +38,6 @@ _FILTER_BITS = 20
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 
-def word_counts(docs: DataFrame, text_column: str) -> np.ndarray:
-    """How often the words of each hash bucket occur in all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, dtype=np.int64)
-        for batch in batches:
-            words = word_hashes(batch.column(0), LETTERS_AND_DIGITS)
-            total += np.bincount((words.hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
-
-    counts = docs.select(F.col(text_column)).mapInArrow(count, "bucket long, n long")
-    result = np.zeros(BUCKETS, dtype=np.int64)
-    for row in counts.groupBy("bucket").agg(F.sum("n").alias("n")).collect():  # at most BUCKETS rows
-        result[row["bucket"]] = row["n"]
-    return result
-
-
 @dataclass
 class ItemBlock:
     """The runs of a block of items, grouped by their rarest word."""
@@ -71,14 +52,14 @@ class ItemBlock:
     maybe: np.ndarray  #: by the lower bits of a hash: whether it can be a token
 
 
-def item_block(ids: list[int], texts: list[str], counts: np.ndarray, window: int) -> ItemBlock:
+def item_block(ids: list[int], texts: list[str], levels: np.ndarray, window: int) -> ItemBlock:
     words = word_hashes(pa.array(texts, pa.string()), LETTERS_AND_DIGITS)
     h, n = words.hashes, np.diff(words.first)
     runs = np.where(n >= window, n - window + 1, np.minimum(n, 1))
     item = np.repeat(np.arange(len(n)), runs)
     start = np.arange(runs.sum()) + np.repeat(words.first[:-1] - np.concatenate(([0], np.cumsum(runs)[:-1])), runs)
     length = np.minimum(n, window)[item]
-    rarity = counts[(h % np.uint64(BUCKETS)).astype(np.int64)]
+    rarity = levels[(h % np.uint64(BUCKETS)).astype(np.int64)]
     order = np.empty(len(h), dtype=np.int64)
     order[np.lexsort((h, rarity))] = np.arange(len(h))  # equal words share no place, but the first of them wins
     padded = np.append(order, np.full(window, np.iinfo(np.int64).max))
@@ -159,7 +140,7 @@ def _search(block: ItemBlock, texts: pa.Array, spans: pa.Array, items: pa.Array)
     ]
 
 
-def _blocks(benchmark: DataFrame, item_column: str, text_column: str, counts: np.ndarray, window: int) -> Iterator[ItemBlock]:
+def _blocks(benchmark: DataFrame, item_column: str, text_column: str, levels: np.ndarray, window: int) -> Iterator[ItemBlock]:
     ids, texts, size = [], [], 0
     rows = benchmark.select(F.col(item_column).cast("long"), F.col(text_column)).dropna()
     for item, text in rows.toLocalIterator():
@@ -167,10 +148,10 @@ def _blocks(benchmark: DataFrame, item_column: str, text_column: str, counts: np
         texts.append(text)
         size += len(text) // 4 + 1
         if size >= BLOCK_WORDS:
-            yield item_block(ids, texts, counts, window)
+            yield item_block(ids, texts, levels, window)
             ids, texts, size = [], [], 0
     if ids:
-        yield item_block(ids, texts, counts, window)
+        yield item_block(ids, texts, levels, window)
 
 
 def find_benchmark_text(
@@ -195,7 +176,7 @@ def find_benchmark_text(
     Large benchmarks are searched for in blocks, one pass over the documents each.
     """
     keep = docs.columns if keep is None else keep
-    counts = word_counts(docs, text_column)
+    levels = token_levels(docs, text_column, lambda column: word_hashes(column, LETTERS_AND_DIGITS).hashes)
     added = T.StructType([
         T.StructField("n_words", T.LongType()), T.StructField("hits", SPANS), T.StructField("item_ids", T.ArrayType(T.LongType())),
     ])
@@ -203,8 +184,8 @@ def find_benchmark_text(
     found = docs.select(*(docs[c].alias(k) for c, k in zip(keep, columns)), docs[text_column].alias("t")).withColumns(
         {"hits": F.array().cast(SPANS), "item_ids": F.array().cast("array<bigint>")}
     )
-    blocks = _blocks(benchmark, item_column, item_text_column, counts, window)
-    block = next(blocks, None) or item_block([], [], counts, window)
+    blocks = _blocks(benchmark, item_column, item_text_column, levels, window)
+    block = next(blocks, None) or item_block([], [], levels, window)
     while block is not None:
         search = partial(_search, block)  # Spark broadcasts it with the function
         block = next(blocks, None)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geocount.llm import (
     decontamination,
+    jaccard_join,
     license_scan,
     line_dedup,
     piece_encoding,
@@ -119,3 +120,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2("learnt", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, by exact Jaccard similarity."""
+    return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"))

@@ -19,14 +19,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocount.llm.stored import stored
+from geocount.llm.stored import small_enough, stored
 
 SIMILARITY = 0.75
 RUN_WORDS = 5
 #: Tokens are counted in so many buckets by hash; the counts only order tokens by rarity.
 BUCKETS = 1 << 16
-#: Tables of up to so many rows of a few numbers are broadcast; larger ones are shuffled.
-BROADCAST_ROWS = 500_000
 _HASH_BITS = 57
 
 
@@ -64,11 +62,6 @@ def _tokens(line: Column, rarity: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(_hashes(line), number)))
 
 
-def _small_enough(df: DataFrame) -> DataFrame:
-    """Ask for a broadcast of a stored table if its counted rows are few."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     lines = F.posexplode(F.split(F.col(text_column), "\n"))
     return docs.select(F.col(id_column).alias("doc"), lines.alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
@@ -84,7 +77,7 @@ def _matching(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: st
     pairs = stored(pairs.distinct(), "line-pairs")
     places = pairs.select("doc", "line_no").union(pairs.select("other_doc", "other_line_no")).distinct()
     places = stored(places, "line-places")
-    lines = _lines(docs, id_column, text_column).join(_small_enough(places), ["doc", "line_no"])
+    lines = _lines(docs, id_column, text_column).join(small_enough(places), ["doc", "line_no"])
     tokens = stored(lines.select("doc", "line_no", _tokens(F.col("line"), rarity).alias("tokens")), "line-tokens")
     other = tokens.toDF("other_doc", "other_line_no", "other_tokens")
     both = pairs.join(tokens, ["doc", "line_no"]).join(other, ["other_doc", "other_line_no"])
@@ -115,11 +108,11 @@ def repeated_lines(
     equal = ["n", "h1", "h2"]
     first = lines.groupBy(*equal).agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("copies"))
     first = stored(first, "first-lines")
-    copied = _small_enough(stored(first.where("copies > 1").drop("copies"), "copied-lines"))
+    copied = small_enough(stored(first.where("copies > 1").drop("copies"), "copied-lines"))
     copies = lines.join(copied, equal).where(F.struct("doc", "line_no") != F.col("first")).select("doc", "line_no")
     copies = stored(copies, "line-copies")
 
-    kept = lines.join(_small_enough(copies), ["doc", "line_no"], "left_anti")
+    kept = lines.join(small_enough(copies), ["doc", "line_no"], "left_anti")
     postings = kept.select("doc", "line_no", "n", F.posexplode("rare").alias("at", "token"))
     meet = Window.partitionBy("token").orderBy("doc", "line_no")
     line = F.struct("doc", "line_no", "n", "at")
@@ -141,7 +134,7 @@ def repeated_lines(
 
     verify = lambda p: _matching(p, docs, id_column, text_column, rarity, similarity)
     near = verify(pairs(met, "earliest").union(pairs(met, "previous")))
-    open_lines = met.where("place > 3").drop("earliest", "previous").join(_small_enough(near), ["doc", "line_no"], "left_anti")
+    open_lines = met.where("place > 3").drop("earliest", "previous").join(small_enough(near), ["doc", "line_no"], "left_anti")
     between = met.select("token", F.col("place").alias("other_place"), line.alias("other"))
     rest = open_lines.join(between, "token").where(F.col("other_place") < F.col("place") - 1)
     return copies.union(near).union(verify(pairs(rest, "other"))).distinct()
@@ -160,7 +153,7 @@ def remove_repeated_lines(
     names = [f"c{i}" for i in range(len(docs.columns))]
     numbered = docs.toDF(*names)
     doc, text = names[docs.columns.index(id_column)], names[docs.columns.index(text_column)]
-    joined = numbered.join(_small_enough(removed), F.col(doc) == F.col("doc"), "left")
+    joined = numbered.join(small_enough(removed), F.col(doc) == F.col("doc"), "left")
     left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("removed", i))
     cleaned = F.when(F.col("removed").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
     n_removed = F.coalesce(F.size("removed"), F.lit(0))

@@ -5,9 +5,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geocount.config import checkpoint_dir
 
+#: Tables of up to so many rows of a few numbers are broadcast; larger ones are shuffled.
+BROADCAST_ROWS = 500_000
+
 
 def new_folder(spark, name: str) -> str:
     """A path in the shared checkpoint folder that no other run uses."""
@@ -23,3 +27,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_enough(df: DataFrame) -> DataFrame:
+    """Ask for a broadcast of a stored table of a few numbers a row if its counted rows are few."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
