@@ -17,6 +17,7 @@ from geocount.llm import (
     jaccard_join,
     license_scan,
     line_dedup,
+    personal_data,
     piece_encoding,
     quality,
     reply_trees,
@@ -125,3 +126,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, by exact Jaccard similarity."""
     return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def find_personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents: counts and a digest of what the patterns find, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(written(by_pattern), 256).alias("base_sha256"), written("spans").alias("spans")
+    )
