@@ -13,7 +13,8 @@ similar documents always do:
    already are left out, and so are pairs whose distances to a common pivot differ
    by more than the wanted distance, by the triangle inequality.  First the
    remaining pivots are compared, then, in the regions that still hold several
-   groups, the documents themselves.
+   groups, the documents themselves.  Parity bits of the sets, which bound the
+   distance from below, leave few pairs to compare in full.
 
 No link between different groups is lost, and large groups of copies cost a
 comparison or two for each document instead of one for each pair.
@@ -39,6 +40,8 @@ SHINGLE_WORDS = 5
 #: Similar documents share at least so many percent of their shingles.
 PERCENT = 75
 _LEVEL_BITS = 6
+#: Each shingle that only one of two sets has changes one of so many parity bits, so the bits that differ bound the distance.
+PARITY_BITS = 512
 
 
 def shingle_sets(texts: pa.Array) -> Words:
@@ -59,7 +62,16 @@ def _rare_shingles(levels: np.ndarray, percent: int, texts: pa.Array) -> list:
     chosen = place < np.repeat(needed, np.diff(ordered.first))
     kept = np.concatenate(([0], np.cumsum(chosen)))[ordered.first]
     rare = pa.ListArray.from_arrays(pa.array(kept.astype(np.int32)), pa.array(ordered.hashes[chosen].astype(np.int64)))
-    return [pa.array(n), pa.array((sums[sets.first[1:]] - sums[sets.first[:-1]]).astype(np.int64)), rare]
+    return [pa.array(n), pa.array((sums[sets.first[1:]] - sums[sets.first[:-1]]).astype(np.int64)), rare, _parities(sets)]
+
+
+def _parities(sets: Words) -> pa.Array:
+    """For each set and bit, whether an odd number of shingles fall on the bit."""
+    rows = len(sets.first) - 1
+    places = sets.rows() * PARITY_BITS + (sets.hashes % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(places, minlength=rows * PARITY_BITS) % 2).astype(np.uint8)
+    words = np.packbits(odd).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * (PARITY_BITS // 64)), pa.array(words))
 
 
 def _shared(texts: pa.Array, others: pa.Array) -> list:
@@ -76,8 +88,7 @@ def _shared(texts: pa.Array, others: pa.Array) -> list:
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``distance`` and ``similar`` counts of stored pairs (doc, other), read from whole texts (doc, text)."""
     needed = stored(pairs.select("doc").union(pairs.select("other")).distinct(), "compared-documents")
-    found = texts.join(small_enough(needed), "doc").distinct()
-    found = stored(found, "compared-texts")
+    found = stored(texts.join(small_enough(needed), "doc"), "compared-texts")
     both = pairs.join(found, "doc").join(found.toDF("other", "other_text"), "other")
     added = T.StructType([T.StructField("both", T.LongType()), T.StructField("either", T.LongType())])
     compared = add_columns(both, ["text", "other_text"], lambda: _shared, added, ["doc", "other"])
@@ -100,6 +111,7 @@ def near_duplicates(
     levels = token_levels(texts, "text", lambda column: shingle_sets(column).hashes)
     added = T.StructType([
         T.StructField("n", T.LongType()), T.StructField("signature", T.LongType()), T.StructField("rare", T.ArrayType(T.LongType())),
+        T.StructField("parities", T.ArrayType(T.LongType())),
     ])
     sets = stored(add_columns(texts, ["text"], lambda: partial(_rare_shingles, levels, percent), added, ["doc"]), "shingle-sets")
     known = sets.where("doc is not null and n > 0")
@@ -121,7 +133,19 @@ def near_duplicates(
         possible = (100 * F.least("n", n) >= percent * F.greatest("n", n)) & (F.col("doc") != F.col(f"{other}.doc"))
         return members.where(possible).groupBy("doc", F.col(f"{other}.doc").alias("other")).agg(F.count("*").alias("meetings"))
 
-    candidates = stored(pairs(met, "pivot").unionByName(pairs(met, "previous")).groupBy("doc", "other").agg(F.max("meetings").alias("meetings")), "pivots")
+    def close_enough(rows: DataFrame, name: str) -> DataFrame:
+        """The pairs that their parity bits don't rule out."""
+        rows = stored(rows, f"met-{name}")
+        needed = stored(rows.select("doc").union(rows.select("other")).distinct(), f"{name}-documents")
+        bits = stored(distinct.select("doc", "n", "parities").join(small_enough(needed), "doc"), f"{name}-parities")
+        both = rows.join(bits, "doc").join(bits.toDF("other", "other_n", "other_parities"), "other")
+        changed = F.zip_with("parities", "other_parities", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        least = F.aggregate(changed, F.lit(0), lambda a, b: a + b)
+        both = both.where((100 + percent) * least <= (100 - percent) * (F.col("n") + F.col("other_n")))
+        return stored(both.select(*rows.columns).distinct(), name)
+
+    candidates = pairs(met, "pivot").unionByName(pairs(met, "previous")).groupBy("doc", "other").agg(F.max("meetings").alias("meetings"))
+    candidates = close_enough(candidates, "pivots")
     nearest = Window.partitionBy("doc").orderBy(F.desc("meetings"), "other")
     first = stored(candidates.withColumn("r", F.row_number().over(nearest)).where("r = 1").select("doc", "other"), "nearest-pivots")
     linked = lambda compared: compared.where(100 * F.col("both") >= percent * F.col("either")).select(F.col("doc").alias("a"), F.col("other").alias("b"))
@@ -151,7 +175,7 @@ def near_duplicates(
     between = met.select("token", F.col("place").alias("other_place"), member.alias("member"))
     inner = met.where("place > 3").select("token", "place", "doc", "n").join(between, "token").where("other_place < place - 1")
     rest = pairs(inner, "member").select("doc", "other")
-    links = links.union(linked(compare(stored(in_reach(apart(rest)), "open-pairs"), texts)))
+    links = links.union(linked(compare(close_enough(in_reach(apart(rest)), "open-pairs"), texts)))
     groups = components(links)
 
     own = sets.select("doc", "n", "signature").join(small_enough(classes.where("copies > 1")), ["n", "signature"], "left")
