@@ -19,7 +19,7 @@ _CUTOFF_RE = re.compile(r"^[0-9]{8}([0-9]{6})?$")
 def parse_cutoff(text: str) -> dt.datetime:
     """Parse an 8 or 14 digit cutoff into an aware UTC datetime; raise on bad input."""
     text = text.strip(" \t")
-    if not _CUTOFF_RE.match(text):
+    if not _CUTOFF_RE.fullmatch(text):
         raise ValueError(f"cutoff must be yyyyMMdd or yyyyMMddHHmmss, got {text!r}")
     fmt = "%Y%m%d%H%M%S" if len(text) == 14 else "%Y%m%d"
     return dt.datetime.strptime(text, fmt).replace(tzinfo=dt.timezone.utc)
@@ -38,8 +38,8 @@ def cutoff_literal(cutoff: str | dt.datetime) -> Column:
 def cutoff_from_text(text: Column) -> Column:
     """Column form of :func:`parse_cutoff`: null unless 8 or 14 ASCII digits forming a real instant."""
     t = F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
-    digits8 = t.rlike(r"^[0-9]{8}$")
-    digits14 = t.rlike(r"^[0-9]{14}$")
+    digits8 = t.rlike(r"^[0-9]{8}\z")
+    digits14 = t.rlike(r"^[0-9]{14}\z")
     return (
         F.when(digits8, F.try_to_timestamp(F.concat(t, F.lit("000000Z")), F.lit("yyyyMMddHHmmssX")))
         .when(digits14, F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyyMMddHHmmssX")))

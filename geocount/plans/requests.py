@@ -6,12 +6,15 @@ requests are reduced to distinct (cutoff, km) questions, and pending
 questions are answered in batches: one batch is one Spark job that reads the
 check-ins once, builds the snapshots of all its cutoffs together and runs one
 keyed grid join for all its sizes.  Each finished batch records its question
-keys, so a restarted run skips them.  Every request then gets its report
+keys for the stored check-ins it read, so a restarted run skips them until the data changes.  Every request then gets its report
 ``num_neighbors_<dt>_<km>.csv`` (header ``CustomerId;number of neighbors``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -24,12 +27,10 @@ from geocount.operators.snapshot import snapshots_at
 from geocount.sources.reports import write_reports
 
 # Plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-KM_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+KM_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NEIGHBOR_HEADER = "CustomerId;number of neighbors"
 # Distinct questions answered per Spark job.
 BATCH_SIZE = 32
-# Largest number of questions kept in the driver as parameters.
-MAX_QUESTIONS = 100_000
 
 
 def _trim(c: Column) -> Column:
@@ -56,27 +57,33 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def report_name(dt_text: str, km: float) -> str:
+def report_name(dt_text: str, km: float | str) -> str:
     return f"num_neighbors_{dt_text}_{km}.csv"
 
 
-def _done_keys(spark: SparkSession, done_path: str) -> set[str]:
+def data_version(checkins: DataFrame) -> str:
+    """An identity of the stored files behind a table; it changes when they do."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = checkins.select(file.alias("file")).distinct()
+    return str(files.agg(F.sum(F.xxhash64("file").cast("decimal(38,0)"))).first()[0] or 0)
+
+
+def answer_questions(checkins: DataFrame, questions: DataFrame, results_path: str, done_path: str) -> None:
+    """Answer pending (qkey, micros, km) questions in batches, recording each finished batch.
+
+    Cutoffs travel as microseconds since 1970, which no machine's time zone can shift.
+    """
+    spark = checkins.sparkSession
     try:
-        return {r.qkey for r in spark.read.parquet(done_path).select("qkey").distinct().collect()}
+        questions = questions.join(spark.read.parquet(done_path).select("qkey"), "qkey", "left_anti")
     except AnalysisException:
-        return set()
-
-
-def answer_questions(
-    spark: SparkSession, checkins: DataFrame, questions: list[tuple], results_path: str, done_path: str
-) -> None:
-    """Answer pending (qkey, cutoff, km) questions in batches, recording each finished batch."""
-    done = _done_keys(spark, done_path)
-    pending = [q for q in questions if q[0] not in done]
-    for start in range(0, len(pending), BATCH_SIZE):
-        batch = pending[start : start + BATCH_SIZE]
-        qdf = spark.createDataFrame(batch, "qkey string, cutoff timestamp, km double")
-        snaps = snapshots_at(checkins, sorted({q[1] for q in batch}))
+        pass  # nothing is answered yet
+    pending = iter(materialize(questions).toLocalIterator())
+    while batch := [tuple(q) for q in islice(pending, BATCH_SIZE)]:
+        qdf = spark.createDataFrame(batch, "qkey string, micros bigint, km double")
+        qdf = qdf.select("qkey", F.timestamp_micros("micros").alias("cutoff"), "km")
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        snaps = snapshots_at(checkins, [epoch + dt.timedelta(microseconds=m) for m in sorted({q[1] for q in batch})])
         keyed = materialize(snaps.join(F.broadcast(qdf), "cutoff"))
         counts = neighbor_counts_of(keyed, F.col("km"), keys=["qkey"])
         counts.select("qkey", "user_id", "n_neighbors").write.mode("overwrite").option(
@@ -94,24 +101,16 @@ def run_requests(spark: SparkSession, requests: DataFrame, checkins: DataFrame,
     valid = checked.where(F.col("reason").isNull()).select(
         "request_id", "qkey", "cutoff", F.col("km_value").alias("km"), _trim(F.col("dt")).alias("dt_text")
     )
-    n_valid = valid.count()
-    if n_valid > MAX_QUESTIONS:
-        raise ValueError(f"{n_valid} valid requests exceed the limit of {MAX_QUESTIONS} per run")
-    rows = valid.collect()
-    questions = sorted({(r.qkey, r.cutoff, r.km) for r in rows})
-    results_path, done_path = f"{out_dir}/results", f"{out_dir}/done"
-    answer_questions(spark, checkins, questions, results_path, done_path)
+    questions = valid.groupBy("qkey").agg(F.min(F.unix_micros("cutoff")).alias("micros"), F.min("km").alias("km"))
+    version = data_version(checkins)
+    results_path, done_path = f"{out_dir}/results/data={version}", f"{out_dir}/done/data={version}"
+    answer_questions(checkins, questions, results_path, done_path)
     try:
         results = spark.read.parquet(results_path)
     except AnalysisException:
         results = spark.createDataFrame([], "user_id bigint, n_neighbors bigint, qkey string")
-    names = spark.createDataFrame(
-        sorted({(r.qkey, report_name(r.dt_text, r.km)) for r in rows}), "qkey string, report string"
-    )
-    # One job writes every request's report; the name table is bounded by MAX_QUESTIONS.
-    per_report = results.join(F.broadcast(names), "qkey")
+    names = valid.select("qkey", F.format_string(report_name("%s", "%s"), "dt_text", F.col("km").cast("string")).alias("report")).distinct()
+    per_report = results.join(names, "qkey")
     write_reports(per_report, f"{out_dir}/reports", "report", ["user_id", "n_neighbors"],
                   NEIGHBOR_HEADER, [("user_id", False)], names=names.select("report"))
-    # The request table is bounded by MAX_QUESTIONS, so it is broadcast.
-    ids = F.broadcast(valid.select("request_id", "qkey"))
-    return results.join(ids, "qkey").select("request_id", "user_id", "n_neighbors")
+    return results.join(valid.select("request_id", "qkey"), "qkey").select("request_id", "user_id", "n_neighbors")

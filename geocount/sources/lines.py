@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from geocount.schema import CHECKIN_COLUMNS
 
-# Field rules: signed ASCII integer, the fixed instant form, signed decimal.
-INTEGER_RE = r"^-?[0-9]+$"
-INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Field rules (\z is the very end; $ would also allow a line break before it): signed ASCII integer, the fixed instant form, signed decimal.
+INTEGER_RE = r"^-?[0-9]+\z"
+INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 PARSED_COLUMNS = ["line_id", *CHECKIN_COLUMNS]
 

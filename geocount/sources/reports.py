@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geocount.config import materialize
+
 Order = Sequence[tuple[str, bool]]
 
 
@@ -41,9 +43,10 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "line_no", s
     """Add consecutive row numbers in the given total order, without a single-task window.
 
     Range-partition by the order, number rows within each partition, then add
-    the running count of the partitions before it.
+    the running count of the partitions before it.  The partitioned rows are
+    saved first: a second range shuffle may draw other bounds.
     """
-    keyed = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id())
+    keyed = materialize(df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
     within = keyed.withColumn("__pos", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
     counts = within.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(

@@ -32,6 +32,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files(data_dir: str, pattern: str) -> str:
+    """A path for streams that stands for single files as well as for folders of part files.
+
+    Streams take a plain path for a folder; the braces make it a pattern.
+    """
+    return f"{data_dir.rstrip('/')}/{{{pattern}}}"
+
+
 def check_schema(stored: T.StructType, expected: T.StructType, path: str) -> None:
     """Raise unless every expected column is stored, by name, with the expected type."""
     fields = {f.name: f.dataType for f in stored.fields}

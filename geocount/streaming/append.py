@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from geocount.sources.tables import table_files
 from geocount.plans.versioned import read_latest, write_version
 from geocount.schema import CHECKIN_COLUMNS, FEED_SCHEMA
 from geocount.streaming.changes import changes_of, event_versions
@@ -65,11 +66,11 @@ class IncrementalAppend:
         write_version(kept.unionByName(fresh), self.table_dir, version=batch_id + 1)
 
     def run(self) -> None:
-        reader = self.spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", self.pattern)
+        reader = self.spark.readStream.schema(FEED_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         query = (
-            event_versions(reader.parquet(self.source_dir))
+            event_versions(reader.parquet(table_files(self.source_dir, self.pattern)))
             .writeStream.outputMode("update")
             .foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")

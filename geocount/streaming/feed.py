@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from geocount.sources.tables import table_files
 from geocount.config import materialize
 from geocount.functions.geo import is_finite, is_valid_point, truncated_cell
 from geocount.operators.feed import feed_latest_events, new_feed_checkins
@@ -61,10 +62,10 @@ class FeedStream:
         return f"{self.state_dir}/result"
 
     def source(self) -> DataFrame:
-        reader = self.spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", self.pattern)
+        reader = self.spark.readStream.schema(FEED_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.source_dir)
+        return reader.parquet(table_files(self.source_dir, self.pattern))
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -142,11 +143,11 @@ class IncrementalCounts:
         write_version(merged.where(F.col("n") != 0), self.result_dir, version=batch_id + 1)
 
     def run(self) -> None:
-        reader = self.spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", self.pattern)
+        reader = self.spark.readStream.schema(FEED_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         query = (
-            event_versions(reader.parquet(self.source_dir))
+            event_versions(reader.parquet(table_files(self.source_dir, self.pattern)))
             .writeStream.outputMode("update")
             .foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from geocount.sources.tables import table_files
 from geocount.schema import LINES_SCHEMA
 from geocount.sources.lines import PARSED_COLUMNS, accepted_rows, parse_lines, rejected_rows
 
@@ -42,11 +43,11 @@ class LineIngest:
             parsed.unpersist()
 
     def run(self) -> None:
-        reader = self.spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", self.pattern)
+        reader = self.spark.readStream.schema(LINES_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         query = (
-            reader.parquet(self.source_dir)
+            reader.parquet(table_files(self.source_dir, self.pattern))
             .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")
             .trigger(availableNow=True)
