@@ -89,7 +89,7 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``distance`` and ``similar`` counts of stored pairs (doc, other), read from whole texts (doc, text)."""
     needed = stored(pairs.select("doc").union(pairs.select("other")).distinct(), "compared-documents")
     found = stored(texts.join(small_enough(needed), "doc"), "compared-texts")
-    both = pairs.join(found, "doc").join(found.toDF("other", "other_text"), "other")
+    both = found.join(small_enough(pairs), "doc").join(found.toDF("other", "other_text"), "other")
     added = T.StructType([T.StructField("both", T.LongType()), T.StructField("either", T.LongType())])
     compared = add_columns(both, ["text", "other_text"], lambda: _shared, added, ["doc", "other"])
     return stored(compared.groupBy("doc", "other").agg(F.max(F.struct(F.col("both") / F.col("either"), "both", "either")).alias("m")).select(

@@ -128,7 +128,8 @@ def repeated_lines(
         return _enough(F.col("n"), n, similarity) & (most >= similarity / (1 + similarity) * (F.col("n") + n))
 
     def pairs(df: DataFrame, other: str) -> DataFrame:
-        return df.where(possible(other)).select(
+        earlier = F.struct(f"{other}.doc", f"{other}.line_no") < F.struct("doc", "line_no")  # not the line itself in a repeated row
+        return df.where(earlier & possible(other)).select(
             "doc", "line_no", F.col(f"{other}.doc").alias("other_doc"), F.col(f"{other}.line_no").alias("other_line_no")
         )
 
