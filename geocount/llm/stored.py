@@ -11,6 +11,7 @@ from geocount.config import checkpoint_dir
 
 #: Tables of up to so many rows of a few numbers are broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 500_000
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_folder(spark, name: str) -> str:
@@ -22,11 +23,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as compressed Parquet and return the written table.
 
     Later steps read the table instead of computing it again, also after the
-    loss of an executor.
+    loss of an executor.  Nothing reads the shuffles behind it any more, so the
+    executors' disks are freed of them at once.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    session = df.sparkSession
+    path = new_folder(session, name)
+    before = session.conf.get(_RELEASE_SHUFFLES)
+    session.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        session.conf.set(_RELEASE_SHUFFLES, before)
+    return session.read.schema(df.schema).parquet(path)
 
 
 def small_enough(df: DataFrame) -> DataFrame:
