@@ -32,37 +32,20 @@ from pyspark.sql import types as T
 
 from geocount.llm.arrow_rows import add_columns
 from geocount.llm.components import components
-from geocount.llm.rarity import BUCKETS, token_levels
+from geocount.llm.rarity import rare_tokens, token_levels
 from geocount.llm.stored import small_enough, stored
-from geocount.llm.words import BLANK_SEPARATED, SET_BITS, Words, distinct_per_row, mix, shingle_hashes, word_hashes
+from geocount.llm.words import Words, shingle_sets
 
-SHINGLE_WORDS = 5
 #: Similar documents share at least so many percent of their shingles.
 PERCENT = 75
-_LEVEL_BITS = 6
 #: Each shingle that only one of two sets has changes one of so many parity bits, so the bits that differ bound the distance.
 PARITY_BITS = 512
 
 
-def shingle_sets(texts: pa.Array) -> Words:
-    """The distinct shingles of every text; the whole text as one if it has fewer words."""
-    return distinct_per_row(shingle_hashes(word_hashes(texts, BLANK_SEPARATED), SHINGLE_WORDS))
-
-
 def _rare_shingles(levels: np.ndarray, percent: int, texts: pa.Array) -> list:
-    """Size, signature and rarest shingles of every set, as many as similar documents can't all lack."""
+    """Size, signature, rarest shingles and parity bits of every text."""
     sets = shingle_sets(texts)
-    n = np.diff(sets.first)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(sets.hashes))))
-    level = levels[(sets.hashes % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64)
-    tokens = (level << np.uint64(SET_BITS - _LEVEL_BITS)) | (sets.hashes >> np.uint64(_LEVEL_BITS))
-    ordered = distinct_per_row(Words(tokens << np.uint64(64 - SET_BITS), sets.first))
-    needed = n - -(-percent * n // 100) + 1
-    place = np.arange(len(ordered.hashes)) - np.repeat(ordered.first[:-1], np.diff(ordered.first))
-    chosen = place < np.repeat(needed, np.diff(ordered.first))
-    kept = np.concatenate(([0], np.cumsum(chosen)))[ordered.first]
-    rare = pa.ListArray.from_arrays(pa.array(kept.astype(np.int32)), pa.array(ordered.hashes[chosen].astype(np.int64)))
-    return [pa.array(n), pa.array((sums[sets.first[1:]] - sums[sets.first[:-1]]).astype(np.int64)), rare, _parities(sets)]
+    return [*rare_tokens(sets, levels, percent), _parities(sets)]
 
 
 def _parities(sets: Words) -> pa.Array:

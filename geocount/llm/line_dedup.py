@@ -2,7 +2,7 @@
 
 An exact set-similarity join of lines.  A line's tokens are its runs of five
 words (the whole line, if it is shorter), ordered from rare to common.  Two lines
-with a Jaccard similarity of at least ``similarity`` must share one of their
+with a Jaccard similarity of at least ``percent`` must share one of their
 first, rarest tokens, so only lines that meet there, and whose lengths and
 positions leave enough tokens to share, are compared in full.  A line goes if any
 earlier line matches it.
@@ -14,80 +14,65 @@ lines that match neither are compared with the others.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from geocount.llm.arrow_rows import add_columns, text_slices
+from geocount.llm.rarity import rare_tokens, token_levels
 from geocount.llm.stored import small_enough, stored
+from geocount.llm.words import shingle_sets
 
-SIMILARITY = 0.75
-RUN_WORDS = 5
-#: Tokens are counted in so many buckets by hash; the counts only order tokens by rarity.
-BUCKETS = 1 << 16
-_HASH_BITS = 57
+#: Lines match when they share at least so many percent of their tokens.
+PERCENT = 75
+_LINES = "doc long, line_no int, n long, signature long, rare array<long>"
 
 
-def _once(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)`` with the value computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), then), F.lit(0))
+def _split(texts: pa.Array) -> pa.ListArray:
+    return pc.split_pattern(texts.fill_null(""), "\n")
 
 
-def _hashes(line: Column) -> Column:
-    """Hashes of all runs of ``RUN_WORDS`` words of a line with words."""
+def _rare_tokens(levels: np.ndarray, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each line with words of the documents (doc, text)."""
+    for part in (p for batch in batches for p in text_slices(batch, 1)):
+        lines = _split(part.column(1))
+        in_text = pc.list_value_length(lines).to_numpy()
+        line_no = np.arange(in_text.sum()) - np.repeat(np.cumsum(in_text) - in_text, in_text)
+        doc = part.column(0).take(pa.array(np.repeat(np.arange(len(lines)), in_text)))
+        columns = [doc, pa.array(line_no.astype(np.int32)), *rare_tokens(shingle_sets(lines.flatten()), levels, percent)]
+        rows = pa.RecordBatch.from_arrays(columns, names=["doc", "line_no", "n", "signature", "rare"])
+        yield rows.filter(pc.greater(rows.column("n"), 0))
 
-    def runs(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - RUN_WORDS + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + (j - 1)) for j in range(RUN_WORDS))))
 
-    return _once(F.transform(F.filter(F.split(F.lower(line), r"\s+"), lambda w: w != ""), lambda w: F.xxhash64(w)), runs)
+def _tokens(lines: pa.Array) -> list:
+    """All tokens of every line."""
+    sets = shingle_sets(lines)
+    return [pa.ListArray.from_arrays(pa.array(sets.first.astype(np.int32)), pa.array(sets.hashes.astype(np.int64)))]
 
 
-def _bucket(token: Column) -> Column:
-    return F.pmod(token, F.lit(BUCKETS)).cast("int")
-
-
-def _rarity(lines: DataFrame) -> Column:
-    """How common the tokens of each bucket are in all documents, as powers of two."""
-    counts = lines.select(F.explode(_hashes(F.col("line"))).alias("token")).groupBy(_bucket(F.col("token")).alias("bucket")).count()
-    levels = [0] * BUCKETS
-    for row in counts.collect():  # at most BUCKETS rows
-        levels[row["bucket"]] = row["count"].bit_length()
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
-
-
-def _tokens(line: Column, rarity: Column) -> Column:
-    """A line's distinct tokens as numbers, rare ones first: the bucket's level above the hash."""
-    number = lambda h: F.shiftleft(F.get(rarity, _bucket(h)), _HASH_BITS) + F.shiftrightunsigned(h, 64 - _HASH_BITS)
-    return F.array_sort(F.array_distinct(F.transform(_hashes(line), number)))
-
-
-def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    lines = F.posexplode(F.split(F.col(text_column), "\n"))
-    return docs.select(F.col(id_column).alias("doc"), lines.alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
-
-
-def _enough(a: Column, b: Column, similarity: float) -> Column:
-    """Whether the lengths of two lines allow the similarity."""
-    return F.least(a, b) >= similarity * F.greatest(a, b)
-
-
-def _matching(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str, rarity: Column, similarity: float) -> DataFrame:
+def _matching(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Of pairs (doc, line_no, other_doc, other_line_no): the lines whose tokens are similar enough."""
     pairs = stored(pairs.distinct(), "line-pairs")
     places = pairs.select("doc", "line_no").union(pairs.select("other_doc", "other_line_no")).distinct()
     places = stored(places, "line-places")
-    lines = _lines(docs, id_column, text_column).join(small_enough(places), ["doc", "line_no"])
-    tokens = stored(lines.select("doc", "line_no", _tokens(F.col("line"), rarity).alias("tokens")), "line-tokens")
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).join(small_enough(places), ["doc", "line_no"])
+    added = T.StructType([T.StructField("tokens", T.ArrayType(T.LongType()))])
+    tokens = stored(add_columns(lines, ["line"], lambda: _tokens, added, ["doc", "line_no"]), "line-tokens")
     other = tokens.toDF("other_doc", "other_line_no", "other_tokens")
     both = pairs.join(tokens, ["doc", "line_no"]).join(other, ["other_doc", "other_line_no"])
     shared = F.size(F.array_intersect("tokens", "other_tokens"))
-    similar = shared >= similarity * (F.size("tokens") + F.size("other_tokens") - shared)
+    similar = 100 * shared >= percent * (F.size("tokens") + F.size("other_tokens") - shared)
     return stored(both.where(similar).select("doc", "line_no").distinct(), "similar-lines")
 
 
 def repeated_lines(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT
 ) -> DataFrame:
     """Places (``doc``, ``line_no`` from 0) of all lines that an earlier line matches.
 
@@ -95,24 +80,16 @@ def repeated_lines(
     documents without an id never match.  Rows that repeat an id count as one
     document whose lines lie at the same places.
     """
-    docs = docs.where(F.col(id_column).isNotNull())
-    lines = _lines(docs, id_column, text_column)
-    rarity = _rarity(lines)
-    tokens = lines.withColumn("tokens", _tokens(F.col("line"), rarity))
-    n = F.size("tokens")
-    rare = F.slice("tokens", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
-    lines = stored(
-        tokens.select("doc", "line_no", n.alias("n"), F.xxhash64("tokens").alias("h1"), F.hash("tokens").alias("h2"), rare.alias("rare")),
-        "lines",
-    )
-    equal = ["n", "h1", "h2"]
-    first = lines.groupBy(*equal).agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("copies"))
-    first = stored(first, "first-lines")
-    copied = small_enough(stored(first.where("copies > 1").drop("copies"), "copied-lines"))
-    copies = lines.join(copied, equal).where(F.struct("doc", "line_no") != F.col("first")).select("doc", "line_no")
-    copies = stored(copies, "line-copies")
-
-    kept = lines.join(small_enough(copies), ["doc", "line_no"], "left_anti")
+    texts = docs.select(docs[id_column].cast("long").alias("doc"), docs[text_column].alias("text")).where("doc is not null")
+    levels = token_levels(texts, "text", lambda column: shingle_sets(_split(column).flatten()).hashes)
+    lines = stored(texts.mapInArrow(partial(_rare_tokens, levels, percent), _LINES), "lines")
+    equal = ["n", "signature"]
+    place = F.struct("doc", "line_no")
+    copied = lines.groupBy(*equal).agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    copied = small_enough(stored(copied, "copied-lines"))
+    copies = stored(lines.select("doc", "line_no", *equal).join(copied, equal).where(place != F.col("first")).select("doc", "line_no"), "line-copies")
+
+    kept = lines.join(copied, equal, "left").where(F.col("first").isNull() | (place == F.col("first")))
     postings = kept.select("doc", "line_no", "n", F.posexplode("rare").alias("at", "token"))
     meet = Window.partitionBy("token").orderBy("doc", "line_no")
     line = F.struct("doc", "line_no", "n", "at")
@@ -125,7 +102,8 @@ def repeated_lines(
         """Length filter, and position filter: tokens left after the shared one on both sides."""
         n, at = F.col(f"{other}.n"), F.col(f"{other}.at")
         most = F.least(F.col("n") - F.col("at"), n - at) + F.least("at", at)
-        return _enough(F.col("n"), n, similarity) & (most >= similarity / (1 + similarity) * (F.col("n") + n))
+        long_enough = 100 * F.least("n", n) >= percent * F.greatest("n", n)
+        return long_enough & ((100 + percent) * most >= percent * (F.col("n") + n))
 
     def pairs(df: DataFrame, other: str) -> DataFrame:
         earlier = F.struct(f"{other}.doc", f"{other}.line_no") < F.struct("doc", "line_no")  # not the line itself in a repeated row
@@ -133,7 +111,7 @@ def repeated_lines(
             "doc", "line_no", F.col(f"{other}.doc").alias("other_doc"), F.col(f"{other}.line_no").alias("other_line_no")
         )
 
-    verify = lambda p: _matching(p, docs, id_column, text_column, rarity, similarity)
+    verify = lambda p: _matching(p, texts, percent)
     near = verify(pairs(met, "earliest").union(pairs(met, "previous")))
     open_lines = met.where("place > 3").drop("earliest", "previous").join(small_enough(near), ["doc", "line_no"], "left_anti")
     between = met.select("token", F.col("place").alias("other_place"), line.alias("other"))
@@ -142,14 +120,14 @@ def repeated_lines(
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT
 ) -> DataFrame:
     """All documents and columns, with repeated lines taken out of the text, and ``removed_lines``, their number.
 
     See :func:`repeated_lines` for what counts as repeated.  A text that loses
     all its lines becomes empty; null and empty texts stay.
     """
-    places = repeated_lines(docs, id_column=id_column, text_column=text_column, similarity=similarity)
+    places = repeated_lines(docs, id_column=id_column, text_column=text_column, percent=percent)
     removed = stored(places.groupBy("doc").agg(F.collect_set("line_no").alias("removed")), "removed-lines")
     names = [f"c{i}" for i in range(len(docs.columns))]
     numbered = docs.toDF(*names)

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocount.llm.arrow_rows import text_slices
+from geocount.llm.words import SET_BITS, Words, distinct_per_row, mix
 
 #: Tokens share so many counters by hash.
 BUCKETS = 1 << 22
 #: So many buckets with the highest counts get a level; all others count as rare.
 COMMON = 1 << 16
+_LEVEL_BITS = 6
 
 
 def token_levels(docs: DataFrame, text_column: str, hashes: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
@@ -37,3 +39,22 @@ def token_levels(docs: DataFrame, text_column: str, hashes: Callable[[pa.Array],
     for row in counts.orderBy(F.desc("n"), "bucket").limit(COMMON).collect():
         levels[row["bucket"]] = row["n"].bit_length()
     return levels
+
+
+def rare_tokens(sets: Words, levels: np.ndarray, percent: int) -> list[pa.Array]:
+    """Size, signature and rarest tokens of every set, rare ones first.
+
+    There are as many tokens as two sets that share ``percent`` of their union
+    can't both lack.  Equal sets have equal signatures.
+    """
+    n = np.diff(sets.first)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(sets.hashes))))
+    level = levels[(sets.hashes % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64)
+    tokens = (level << np.uint64(SET_BITS - _LEVEL_BITS)) | (sets.hashes >> np.uint64(_LEVEL_BITS))
+    ordered = distinct_per_row(Words(tokens << np.uint64(64 - SET_BITS), sets.first))
+    needed = n - -(-percent * n // 100) + 1
+    place = np.arange(len(ordered.hashes)) - np.repeat(ordered.first[:-1], np.diff(ordered.first))
+    chosen = place < np.repeat(needed, np.diff(ordered.first))
+    kept = np.concatenate(([0], np.cumsum(chosen)))[ordered.first]
+    rare = pa.ListArray.from_arrays(pa.array(kept.astype(np.int32)), pa.array(ordered.hashes[chosen].astype(np.int64)))
+    return [pa.array(n), pa.array((sums[sets.first[1:]] - sums[sets.first[:-1]]).astype(np.int64)), rare]

@@ -156,10 +156,15 @@ def distinct_per_row(words: Words) -> Words:
         keys.sort()
         if len(keys):
             keys = keys[np.append(True, keys[1:] != keys[:-1])]
-        edges = np.arange(len(first), dtype=object) << SET_BITS
-        ends = [np.searchsorted(keys, np.uint64(e)) if e < 1 << 64 else len(keys) for e in edges]
+        edges = np.arange(1, len(first) - 1, dtype=np.uint64) << np.uint64(SET_BITS)
+        ends = np.concatenate(([0], np.searchsorted(keys, edges), [len(keys)]))
         counts.append(np.diff(ends))
         parts.append(keys & np.uint64((1 << SET_BITS) - 1))
     if not parts:
         return Words(np.zeros(0, np.uint64), np.zeros(1, np.int64))
     return Words(np.concatenate(parts), np.concatenate(([0], np.cumsum(np.concatenate(counts)))))
+
+
+def shingle_sets(texts: pa.Array, size: int = 5) -> Words:
+    """The distinct runs of ``size`` blank-separated words of every text; the whole text as one if it has fewer words."""
+    return distinct_per_row(shingle_hashes(word_hashes(texts, BLANK_SEPARATED), size))
