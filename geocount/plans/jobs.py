@@ -277,8 +277,8 @@ def users_by_location_job(spark: SparkSession, data_dir: str, cutoff: str = CUTO
 
 def neighbor_counts_job(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, km: float = KM) -> DataFrame:
     """The flagship neighbour count; also written as ``num_neighbors_<dt>_<km>.csv``."""
-    result = neighbors.neighbor_counts(_checkins(spark, data_dir), cutoff, km)
     out = job_dir(spark, data_dir, "neighbors")
+    result = _saved(neighbors.neighbor_counts(_checkins(spark, data_dir), cutoff, km), f"{out}/counts")
     write_report(result, f"{out}/{report_name(cutoff, km)}", ["user_id", "n_neighbors"],
                          NEIGHBOR_HEADER, [("user_id", False)])
     return result

@@ -31,6 +31,17 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
     return version
 
 
+def read_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+    """The table that a stream's micro-batch starts from: empty for the first one, else the version before it.
+
+    A later batch whose previous version is missing fails; going on from an
+    empty table would lose everything counted so far.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{root}/v={batch_id}")
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     version = latest_version(spark, root)
     return None if version is None else spark.read.parquet(f"{root}/v={version}")

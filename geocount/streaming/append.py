@@ -14,22 +14,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from geocount.sources.tables import table_files
-from geocount.plans.versioned import read_latest, write_version
+from geocount.operators.feed import new_feed_checkins
+from geocount.plans.versioned import read_before, read_latest, write_version
 from geocount.schema import CHECKIN_COLUMNS, FEED_SCHEMA
 from geocount.streaming.changes import changes_of, event_versions
 
-# Largest batch of new versions broadcast into the lookup against the base table.
-BROADCAST_MAX_ROWS = 1_000_000
 TABLE_SCHEMA = "event_id long, user_id long, ts timestamp, lat double, lon double, loc_id long"
 
 
-def _null_safe(left: DataFrame, right: DataFrame) -> list:
-    return [left[c].eqNullSafe(right[c]) for c in CHECKIN_COLUMNS]
-
-
 class IncrementalAppend:
     def __init__(self, spark: SparkSession, source_dir: str, state_dir: str, base: DataFrame,
                  pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
@@ -44,25 +38,14 @@ class IncrementalAppend:
     def table_dir(self) -> str:
         return f"{self.state_dir}/appended"
 
-    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        try:
-            if batch_id > 0:
-                return spark.read.parquet(f"{self.table_dir}/v={batch_id}")
-        except AnalysisException:
-            pass
-        return spark.createDataFrame([], TABLE_SCHEMA)
-
     def _on_batch(self, versions: DataFrame, batch_id: int) -> None:
         spark = versions.sparkSession
         changes_of(versions).where(F.col("sign") != 0).write.mode("overwrite").parquet(f"{self.state_dir}/staging")
         ch = spark.read.parquet(f"{self.state_dir}/staging")
         touched = ch.select("event_id").distinct()
         new = ch.where(F.col("sign") == 1).select("event_id", *CHECKIN_COLUMNS)
-        wanted = new.select(*CHECKIN_COLUMNS).distinct()
-        lookup = F.broadcast(wanted) if wanted.count() <= BROADCAST_MAX_ROWS else wanted
-        present = self.base.join(lookup, _null_safe(self.base, lookup), "left_semi").distinct()
-        fresh = new.join(present, _null_safe(new, present), "left_anti")
-        kept = self._previous(spark, batch_id).join(touched, "event_id", "left_anti")
+        fresh = new_feed_checkins(new, self.base)
+        kept = read_before(spark, self.table_dir, batch_id, TABLE_SCHEMA).join(touched, "event_id", "left_anti")
         write_version(kept.unionByName(fresh), self.table_dir, version=batch_id + 1)
 
     def run(self) -> None:

@@ -20,7 +20,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from geocount.sources.tables import table_files
 from geocount.config import materialize
@@ -125,10 +124,7 @@ class IncrementalCounts:
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         if batch_id == 0:
             return None
-        try:
-            return spark.read.parquet(f"{self.result_dir}/v={batch_id}")
-        except AnalysisException:
-            return None
+        return spark.read.parquet(f"{self.result_dir}/v={batch_id}")  # fails if it is missing
 
     def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession

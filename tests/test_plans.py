@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from geocount.operators import stats
+from geocount.operators.feed import new_feed_checkins
 from geocount.plans import jobs
 from geocount.sources.tables import read_table
 from tests.conftest import data_root
@@ -47,3 +48,17 @@ def test_scan_reads_only_needed_columns(spark):
     checkins = read_table(spark, f"{data_root()}/sf0.001", "user_checkins")
     assert "ReadSchema: struct<lat:double,lon:double>" in _plan(stats.grid_counts(checkins))
     assert "ReadSchema: struct<ts:timestamp>" in _plan(stats.time_counts(checkins))
+
+
+def test_merging_the_feed_never_shuffles_the_checkins(spark):
+    """With automatic broadcasts off, as for any large table, only the feed's events are exchanged."""
+    checkins = read_table(spark, f"{data_root()}/sf0.001", "user_checkins")
+    events = read_table(spark, f"{data_root()}/sf0.001", "checkin_feed").select(*checkins.columns)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(new_feed_checkins(events, checkins))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lookup = plan[plan.index("LeftSemi") :]
+    table_side = lookup[: lookup.index("BroadcastExchange")]
+    assert "user_checkins.parquet" in table_side and "Exchange" not in table_side
