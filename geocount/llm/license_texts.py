@@ -1,4 +1,34 @@
-"""Licence notices and short licence texts to look for, by SPDX identifier."""
+"""Licence notices and licence texts to look for, by SPDX identifier.
+
+Full texts are in the folder ``licenses``, without the advice on how to apply them.
+"""
+
+from pathlib import Path
+
+
+def _gnu_notice(subject: str, name: str, version: str, later: bool = True) -> str:
+    """The notice that the GNU licences ask for at the start of each source file."""
+    terms = f"either version {version} of the License, or (at your option) any later version" if later else f"version {version} of the License"
+    return f"""This {subject} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published
+        by the Free Software Foundation; {terms}.
+        This {subject} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+        warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+
+
+_GNU_COPY = {
+    "web": "You should have received a copy of the GNU {name} along with this {subject}. If not, see <https://www.gnu.org/licenses/>.",
+    "post": """You should have received a copy of the GNU {name} along with this {subject}; if not, write to the Free Software
+        Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.""",
+}
+_GNU = [
+    ("GPL-2.0", "program", "General Public License", "2"),
+    ("GPL-3.0", "program", "General Public License", "3"),
+    ("LGPL-2.0", "library", "Library General Public License", "2"),
+    ("LGPL-2.1", "library", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "library", "Lesser General Public License", "3"),
+    ("LGPL-3.0", "program", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "program", "Affero General Public License", "3"),
+]
 
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -46,4 +76,16 @@ TEMPLATES = [
         an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
         specific language governing permissions and limitations under the License.""",
     ),
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ),
+    *(
+        (license, " ".join([_gnu_notice(subject, name, version, later), copy.format(name=name, subject=subject)]).strip())
+        for license, subject, name, version in _GNU
+        for later in (True, False)
+        for copy in ("", *_GNU_COPY.values())
+    ),
+    *((path.stem, path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))),
 ]

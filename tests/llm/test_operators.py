@@ -203,3 +203,12 @@ def test_licences_are_found_by_line_and_text(spark):
     rows = [(1, "a text\nReleased under the MIT licence\nReleased under the MIT License."), (2, mit), (3, None), (4, ""), (5, "MIT")]
     found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.line_no, r.license) for r in found} == {(1, 2, "MIT"), (2, -1, "MIT")}
+
+
+def test_licences_are_found_inside_lines_and_over_several_lines(spark):
+    words = license_scan.TEMPLATES[13][1].split()
+    header = "\n".join("# " + " ".join(words[i : i + 12]) for i in range(0, len(words), 12))
+    code = "\n".join(f"value_{i} = compute(value_{i - 1}, step_{i})" for i in range(20))
+    rows = [(1, f"import os\n{header}\n{code}"), (2, "Copyright 2024 Example Inc. All rights reserved."), (3, "All rights are reserved.")]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line_no, r.license, r.dice) for r in found} == {(1, 1, "MIT", 1.0), (2, 0, "proprietary", 1.0)}
