@@ -61,15 +61,15 @@ def _possible(known: DataFrame, text: Column) -> Column:
     """Whether a text holds a rare pair of a short template, or enough pairs of the long ones."""
     rows = known.where(f"rare or size >= {LONG}").select("pair", "size", "needed", "rare").collect()
     constant = lambda pairs: F.split(F.lit(",".join(map(str, sorted(pairs)))), ",").cast("array<bigint>")
-    short = {r.pair for r in rows if r.size < LONG}
-    long, rare = {r.pair for r in rows if r.size >= LONG}, {r.pair for r in rows if r.size >= LONG and r.rare}
+    short = sorted({r.pair for r in rows if r.size < LONG})
+    long, rare = {r.pair for r in rows if r.size >= LONG}, sorted({r.pair for r in rows if r.size >= LONG and r.rare})
     least = min((r.needed for r in rows if r.size >= LONG), default=0)
 
     def holds(pairs: Column) -> Column:
-        found = F.arrays_overlap(pairs, constant(short)) if short else F.lit(False)
+        found = F.exists(pairs, lambda p: p.isin(short)) if short else F.lit(False)
         if long:
             enough = F.size(F.array_intersect(pairs, constant(long))) >= least
-            found = found | ((F.size(pairs) >= least) & F.arrays_overlap(pairs, constant(rare)) & enough)
+            found = found | ((F.size(pairs) >= least) & F.exists(pairs, lambda p: p.isin(rare)) & enough)
         return found
 
     return _once(_neighbours(_words(text), lambda a, b: F.xxhash64(a, b)), holds)
@@ -128,7 +128,8 @@ def find_licenses(
     placed = F.flatten(F.transform(lines, lambda line, i: F.transform(_words(line), lambda w: F.struct(w.alias("word"), i.alias("line")))))
     pairs = _neighbours(placed, lambda a, b: F.struct(F.xxhash64(a["word"], b["word"]).alias("pair"), a["line"].alias("line")))
     texts = texts.select("row", "doc_id", (F.size(lines) > 1).alias("several"), pairs.alias("pairs"))
-    texts = texts.select("row", "doc_id", "several", F.size(F.array_distinct("pairs.pair")).alias("n"), F.posexplode("pairs").alias("pos", "p"))
+    texts = texts.withColumn("n", F.size(F.array_distinct("pairs.pair")))  # here, or it would be computed for each pair
+    texts = texts.select("row", "doc_id", "several", "n", F.posexplode("pairs").alias("pos", "p"))
     hits = texts.select("row", "doc_id", "several", "n", "pos", "p.pair", "p.line").join(F.broadcast(known), "pair").where("n >= needed")
     group = ["row", "doc_id", "several", "n", "template", "license", "size", "needed", "reach"]
     hits = hits.groupBy(group).agg(F.collect_list(F.struct("pos", "pair", "line")).alias("hits"))
