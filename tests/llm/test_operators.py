@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 import re
 
 import numpy as np
@@ -212,3 +213,17 @@ def test_licences_are_found_inside_lines_and_over_several_lines(spark):
     rows = [(1, f"import os\n{header}\n{code}"), (2, "Copyright 2024 Example Inc. All rights reserved."), (3, "All rights are reserved.")]
     found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.line_no, r.license, r.dice) for r in found} == {(1, 1, "MIT", 1.0), (2, 0, "proprietary", 1.0)}
+
+
+def test_full_licence_texts_and_standard_notices_are_found(spark):
+    notice = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+    Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
+    later version."""
+    notice += """ This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+    implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."""
+    names = ["AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MPL-2.0"]
+    folder = Path(license_scan.__file__).parent / "licenses"
+    texts = [(name, (folder / f"{name}.txt").read_text(encoding="utf-8")) for name in names] + [("GPL-3.0", f"x = 1\n{notice}\ny = 2")]
+    rows = [(i, text) for i, (_, text) in enumerate(texts)]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(texts)}
