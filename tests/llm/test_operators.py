@@ -215,6 +215,12 @@ def test_licences_are_found_inside_lines_and_over_several_lines(spark):
     assert {(r.doc_id, r.line_no, r.license, r.dice) for r in found} == {(1, 1, "MIT", 1.0), (2, 0, "proprietary", 1.0)}
 
 
+def test_a_text_that_repeats_a_licence_is_found(spark):
+    docs = spark.createDataFrame([(1, "\n".join([license_scan.TEMPLATES[13][1]] * 3))], "doc_id long, text string")
+    found = license_scan.find_licenses(docs).collect()
+    assert [(r.line_no, r.license, round(r.dice, 3)) for r in found] == [(-1, "MIT", 0.997)]
+
+
 def test_full_licence_texts_and_standard_notices_are_found(spark):
     notice = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
     Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
