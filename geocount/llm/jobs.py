@@ -7,12 +7,14 @@ row for each document or item, with digests of the operator's full output.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocount.llm import (
+    centroid_clusters,
     decontamination,
     jaccard_join,
     license_scan,
@@ -24,7 +26,7 @@ from geocount.llm import (
     token_files,
     vector_search,
 )
-from geocount.llm.stored import new_folder
+from geocount.llm.stored import new_folder, stored
 from geocount.sources.tables import table_path
 
 
@@ -137,3 +139,18 @@ def find_personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, personal_data.KINDS), F.sha2(written(by_pattern), 256).alias("base_sha256"), written("spans").alias("spans")
     )
+
+
+def cluster_vectors_job(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """The cluster of every vector, its distance from the centroid, and digests of the centroids."""
+    found, centroids = centroid_clusters.cluster_vectors(_table(spark, data_dir, "embeddings"), k)
+    found = stored(found, "clusters")
+    sums = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())  # at most k rows
+    digest = lambda c: hashlib.sha256(",".join(map(str, centroids[c].tolist())).encode()).hexdigest()
+    clusters = spark.createDataFrame(
+        [(c, n, sum(sums.values()), digest(c)) for c, n in sums.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return found.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
