@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from geocount.llm import (
     jaccard_join,
     license_scan,
     line_dedup,
+    merkle_manifest,
     personal_data,
     piece_encoding,
     quality,
@@ -154,3 +156,19 @@ def cluster_vectors_job(spark: SparkSession, data_dir: str, k: int = 8) -> DataF
     return found.join(F.broadcast(clusters), "cluster").select(
         F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
+
+
+def prove_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dataset manifest of all documents, and whether each proof still holds after some texts were changed.
+
+    In every fifth document, by the checksum of its id, capital letters become small.
+    """
+    docs = _table(spark, data_dir, "documents")
+    leaf = lambda text: merkle_manifest.leaf_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, leaf(small))
+    rows = merkle_manifest.build_manifest(docs, leaf(F.col("text")), keep=[changed.alias("changed")])
+    folded = merkle_manifest.fold_proof(F.coalesce("kept.changed", "leaf"), F.col("proof"))
+    proof = F.sha2(merkle_manifest.siblings(F.col("proof")), 256).alias("proof_sha256")
+    rows = rows.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", proof, folded.alias("folded_root"))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
