@@ -25,6 +25,7 @@ from geocount.llm import (
     piece_encoding,
     quality,
     reply_trees,
+    shard_files,
     token_files,
     vector_search,
 )
@@ -172,3 +173,15 @@ def prove_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     proof = F.sha2(merkle_manifest.siblings(F.col("proof")), 256).alias("proof_sha256")
     rows = rows.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", proof, folded.alias("folded_root"))
     return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def shard_documents_job(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Write all documents into shards of nearly equal size and read them back: the place and checksum of each."""
+    path = new_folder(spark, "shards")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
+    shard_files.write_shards(_table(spark, data_dir, "documents"), size, path, shards)
+    shard_files.reshard(spark, path, shards)
+    return shard_files.read_shards(spark, path).select(
+        "row.doc_id", "size", F.crc32(F.coalesce("row.text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
