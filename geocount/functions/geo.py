@@ -159,3 +159,18 @@ def in_wrapped_lon(lon: Column | str, min_lon: Column | str, max_lon: Column | s
 def truncated_cell(x: Column | str) -> Column:
     """Whole-degree cell, truncated toward zero (-97.75 gives -97, -0.4 gives 0)."""
     return _col(x).try_cast("int")
+
+
+def on_unit_sphere(lat: Column | str, lon: Column | str) -> dict[str, Column]:
+    """``x, y, z`` of a point on a sphere of radius 1.
+
+    Straight distances between such points grow with great-circle distances and
+    know neither poles nor a meridian where longitudes start again.
+    """
+    phi, lam = F.radians(_col(lat)), F.radians(_col(lon))
+    return {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
+
+
+def straight_distance(km: float) -> float:
+    """The straight distance on the unit sphere of points ``km`` apart on the ground."""
+    return 2.0 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2.0)

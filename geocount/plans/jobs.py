@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from geocount.config import spread, use_utc
 from geocount.functions.geo import with_neighborhood_box
-from geocount.operators import approx, feed, filters, neighbors, quality, sampling, snapshot, stats, tiling, trends
+from geocount.operators import approx, feed, filters, local_time, meetings, nearest, neighbors, quality, sampling
+from geocount.operators import settlements, snapshot, stats, succession, tiling, trends
 from geocount.operators import sites as sites_ops
 from geocount.plans import layouts, reports
 from geocount.plans.merge import merge_into_table
@@ -37,6 +38,7 @@ FIND_USER = 4242
 TOP_K = 100
 MONTHLY_TOP_K = 10
 HISTOGRAM_WIDTH = 8
+NEAREST = 5
 SAMPLE_SIZE = 1000
 SAMPLE_SEED = 20220415
 TILE_DEPTH = 6
@@ -304,6 +306,11 @@ def radius_user_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.radius_user_counts(_checkins(spark, data_dir), CUTOFF, KM)
 
 
+def nearest_users_job(spark: SparkSession, data_dir: str, k: int = NEAREST) -> DataFrame:
+    """The nearest other users of every user at the cutoff, with their distance."""
+    return nearest.nearest_users(neighbors.position_snapshot(_checkins(spark, data_dir), CUTOFF), k)
+
+
 def neighbor_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = neighbors.neighbor_counts(_checkins(spark, data_dir), CUTOFF, KM)
     return neighbors.neighbor_histogram_of(counts, HISTOGRAM_WIDTH)
@@ -332,6 +339,38 @@ def neighbor_requests_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_requests(spark, requests, _checkins(spark, data_dir), job_dir(spark, data_dir, "requests"))
 
 
+# Movement ------------------------------------------------------------------------
+
+def dwell_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of every user: successive check-ins at one coordinate."""
+    return succession.dwell_sessions(_checkins(spark, data_dir))
+
+
+def travel_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance travelled and impossibly fast moves per user."""
+    return succession.travel_profile(_checkins(spark, data_dir))
+
+
+def cell_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys between whole-degree cells."""
+    return succession.cell_flows(_checkins(spark, data_dir))
+
+
+def co_location_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users seen at one coordinate within an hour."""
+    return meetings.co_location_pairs(_checkins(spark, data_dir))
+
+
+def location_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settlements: places linked by steps of at most a kilometre."""
+    return settlements.location_clusters(_checkins(spark, data_dir))
+
+
+def local_hour_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-ins and users per home zone, weekday and local hour."""
+    return local_time.local_hour_profile(_checkins(spark, data_dir), _table(spark, data_dir, "user_zones"))
+
+
 # Order statistics and tiles --------------------------------------------------------
 
 def median_split_job(spark: SparkSession, data_dir: str) -> DataFrame:

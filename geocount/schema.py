@@ -56,6 +56,8 @@ SITE_SCHEMA = T.StructType(
     ]
 )
 
+ZONE_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("home_zone", T.StringType())])
+
 REQUEST_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),

@@ -39,7 +39,9 @@ def _key_values(order: Order, prefix: str = "__k") -> list[Column]:
     return [F.col(name).alias(f"{prefix}{i}") for i, (name, _) in enumerate(order)]
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "line_no", start: int = 1) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column], name: str = "line_no", start: int = 1, kind: str = "int"
+) -> DataFrame:
     """Add consecutive row numbers in the given total order, without a single-task window.
 
     Range-partition by the order, number rows within each partition, then add
@@ -58,7 +60,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "line_no", s
     ).select("__part", "__offset")
     return (
         within.join(F.broadcast(offsets), "__part")
-        .withColumn(name, (F.col("__offset") + F.col("__pos") + F.lit(start - 1)).cast("int"))
+        .withColumn(name, (F.col("__offset") + F.col("__pos") + F.lit(start - 1)).cast(kind))
         .drop("__part", "__pos", "__offset")
     )
 

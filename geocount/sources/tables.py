@@ -12,6 +12,7 @@ from geocount.schema import (
     LINES_SCHEMA,
     REQUEST_SCHEMA,
     SITE_SCHEMA,
+    ZONE_SCHEMA,
 )
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
@@ -21,6 +22,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "search_boxes": BOX_SCHEMA,
     "probe_sites": SITE_SCHEMA,
     "neighbor_requests": REQUEST_SCHEMA,
+    "user_zones": ZONE_SCHEMA,
 }
 
 

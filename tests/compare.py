@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = [
-    "user_checkins", "checkin_lines", "checkin_feed", "search_boxes", "probe_sites", "neighbor_requests",
+    "user_checkins", "checkin_lines", "checkin_feed", "search_boxes", "probe_sites", "neighbor_requests", "user_zones",
 ]
 
 
