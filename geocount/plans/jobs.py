@@ -26,11 +26,11 @@ from geocount.operators import sites as sites_ops
 from geocount.plans import layouts, reports
 from geocount.plans.merge import merge_into_table
 from geocount.plans.outputs import job_dir
-from geocount.plans.versioned import write_version
+from geocount.plans.versioned import version_path, write_version
 from geocount.plans.requests import NEIGHBOR_HEADER, report_name, run_requests
 from geocount.sources import lines as text
 from geocount.sources.reports import write_report
-from geocount.sources.tables import read_table
+from geocount.sources.tables import read_checkins, read_table
 
 CUTOFF = "20220415"
 KM = 5.0
@@ -54,11 +54,11 @@ def _saved(df: DataFrame, path: str) -> DataFrame:
     """Write a result once, as a new version under ``path``, and return that version.
 
     The job's reports and its caller both read the saved copy, so the input is
-    scanned once; versions are never overwritten, so a rerun cannot invalidate
-    a result handed out before (see :mod:`geocount.plans.versioned`).
+    scanned once; a result stays readable after the next rerun (see
+    :mod:`geocount.plans.versioned`).
     """
     version = write_version(df, path)
-    return df.sparkSession.read.parquet(f"{path}/v={version}")
+    return df.sparkSession.read.parquet(version_path(path, version))
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -152,12 +152,15 @@ def write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statistics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All seven statistics reports from one scan, written and returned as rows.
+    """All seven statistics reports from one scan, written and returned as rows."""
+    return write_statistics(_checkins(spark, data_dir), job_dir(spark, data_dir, "statistics"))
+
+
+def write_statistics(checkins: DataFrame, out: str) -> DataFrame:
+    """Write the seven statistics reports of a check-in table and return their rows.
 
     The one-pass summary is saved first; the reports are small views of it.
     """
-    checkins = _checkins(spark, data_dir)
-    out = job_dir(spark, data_dir, "statistics")
     saved = _saved(stats.summary_counts(checkins), f"{out}/summary")
     reports.write_global_report(stats.global_from_summary(saved), out)
     reports.write_time_reports(stats.time_from_summary(saved), out)
@@ -185,6 +188,28 @@ def monthly_top_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.monthly_top_users(_checkins(spark, data_dir), MONTHLY_TOP_K)
 
 
+# From text files to reports --------------------------------------------------------
+
+def text_files_to_reports(spark: SparkSession, text_path: str, out: str, cutoff: str = CUTOFF, km: float = KM) -> DataFrame:
+    """Load check-in text files and compute all reports from the saved tables.
+
+    ``text_path`` is a folder of UTF-8 files, plain or gzip, whose lines end at LF,
+    CR or CR LF.  Below ``out`` this writes ``quarantine`` (rejected lines with file
+    and line number), ``layouts/by_user`` and ``layouts/by_time``, the seven statistics
+    reports and the neighbour report; a rerun replaces them.  Returns all report
+    rows as ``report, key, value``, the neighbour counts as report ``num_neighbors``.
+    """
+    use_utc(spark)
+    layouts.prepare(spark, text.read_text_lines(spark, text_path), out)
+    by_time = read_checkins(spark, f"{out}/layouts/by_time")
+    by_user = read_checkins(spark, f"{out}/layouts/by_user")
+    counts = write_neighbor_counts(by_user, f"{out}/reports", cutoff, km)
+    counts = counts.select(
+        F.lit("num_neighbors").alias("report"), F.col("user_id").cast("string").alias("key"), F.col("n_neighbors").cast("string").alias("value")
+    )
+    return write_statistics(by_time, f"{out}/reports").unionByName(counts)
+
+
 # Trends ------------------------------------------------------------------------
 
 def period_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,8 +304,12 @@ def users_by_location_job(spark: SparkSession, data_dir: str, cutoff: str = CUTO
 
 def neighbor_counts_job(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, km: float = KM) -> DataFrame:
     """The flagship neighbour count; also written as ``num_neighbors_<dt>_<km>.csv``."""
-    out = job_dir(spark, data_dir, "neighbors")
-    result = _saved(neighbors.neighbor_counts(_checkins(spark, data_dir), cutoff, km), f"{out}/counts")
+    return write_neighbor_counts(_checkins(spark, data_dir), job_dir(spark, data_dir, "neighbors"), cutoff, km)
+
+
+def write_neighbor_counts(checkins: DataFrame, out: str, cutoff: str, km: float) -> DataFrame:
+    """Write the neighbour report of a check-in table and return its rows."""
+    result = _saved(neighbors.neighbor_counts(checkins, cutoff, km), f"{out}/counts")
     write_report(result, f"{out}/{report_name(cutoff, km)}", ["user_id", "n_neighbors"],
                          NEIGHBOR_HEADER, [("user_id", False)])
     return result

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocount.plans.versioned import write_version
+from geocount.plans.versioned import version_path, write_version
 from geocount.schema import CHECKIN_COLUMNS
 from geocount.sources.lines import PARSED_COLUMNS, accepted_rows, parse_lines, rejected_rows
 
@@ -23,11 +23,10 @@ LAYOUT_ORDERS = {"by_user": ["user_id", "ts"], "by_time": ["ts"]}
 def stage_parse(spark: SparkSession, lines: DataFrame, staging_path: str) -> DataFrame:
     """Parse and validate every line once; write it as a new version and return it.
 
-    Versions are never overwritten, so rows handed out by an earlier run stay
-    readable after a rerun.
+    Rows handed out by the run before stay readable after a rerun.
     """
     version = write_version(parse_lines(lines), staging_path)
-    return spark.read.parquet(f"{staging_path}/v={version}")
+    return spark.read.parquet(version_path(staging_path, version))
 
 
 def write_quarantine(staged: DataFrame, path: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geocount.operators.feed import merge_feed
-from geocount.plans.versioned import write_version
+from geocount.plans.versioned import version_path, write_version
 
 
 def merge_into_table(spark: SparkSession, checkins: DataFrame, feed: DataFrame, table_root: str) -> DataFrame:
@@ -15,4 +15,4 @@ def merge_into_table(spark: SparkSession, checkins: DataFrame, feed: DataFrame,
     again as a new version; the old version stays readable until then.
     """
     version = write_version(merge_feed(checkins, feed), table_root)
-    return spark.read.parquet(f"{table_root}/v={version}")
+    return spark.read.parquet(version_path(table_root, version))

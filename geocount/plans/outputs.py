@@ -10,7 +10,7 @@ from geocount.config import output_path, source_tag
 # Version of the layout of saved state (stream checkpoints, request progress).  A
 # release that changes what that state holds bumps it, so runs never resume
 # from state written by an incompatible release.
-LAYOUT_VERSION = "layout-1"
+LAYOUT_VERSION = "layout-2"
 
 
 def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:

@@ -78,7 +78,7 @@ LOCATION_ORDER = [("n", True), ("cell_lat", False), ("cell_lon", False)]
 
 def write_location_report(cells: DataFrame, out_dir: str) -> None:
     write_report(cells, f"{out_dir}/sums_location.csv", ["cell_lat", "cell_lon", "n"],
-                 LOCATION_HEADER, LOCATION_ORDER)
+                 LOCATION_HEADER, LOCATION_ORDER, single_file=True)  # a row for each whole-degree cell
 
 
 def location_report_lines(cells: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Tables replaced by writing a new version, never by deleting the live one.
-
-Each write goes to ``<root>/v=<n>``; only after it succeeds is ``n`` appended
-to the commit log ``<root>/_commits``.  Readers take the highest committed
-version, so a job that dies mid-write leaves the previous table readable, and
-a rerun simply writes the next version.
+"""Tables replaced by writing a new version, never in place of the live one.
+
+Versions take turns in ``KEPT`` folders below the table's root, so storage stays
+bounded however often a table is written, and what a reader got from the last
+runs stays readable.  Only after a write succeeds is its number appended to the
+commit log ``<root>/_commits``.  Readers take the highest committed version, so a
+job that dies mid-write leaves the previous table readable, and a rerun simply
+writes the next version.
 """
 
 from __future__ import annotations
@@ -13,6 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+#: Versions of a table that exist at once.
+KEPT = 3
+
+
+def version_path(root: str, version: int) -> str:
+    """The folder that a version is in until ``KEPT`` later ones are written."""
+    return f"{root}/copy={version % KEPT}"
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
     try:
         row = spark.read.parquet(f"{root}/_commits").agg(F.max("version")).first()
@@ -26,7 +37,7 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
     spark = df.sparkSession
     if version is None:
         version = (latest_version(spark, root) or 0) + 1
-    df.write.mode("overwrite").parquet(f"{root}/v={version}")
+    df.write.mode("overwrite").parquet(version_path(root, version))
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{root}/_commits")
     return version
 
@@ -39,9 +50,9 @@ def read_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> D
     """
     if batch_id == 0:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/v={batch_id}")
+    return spark.read.parquet(version_path(root, batch_id))
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     version = latest_version(spark, root)
-    return None if version is None else spark.read.parquet(f"{root}/v={version}")
+    return None if version is None else spark.read.parquet(version_path(root, version))

@@ -26,7 +26,7 @@ from geocount.config import materialize
 from geocount.functions.geo import is_finite, is_valid_point, truncated_cell
 from geocount.operators.feed import feed_latest_events, new_feed_checkins
 from geocount.operators.neighbors import neighbor_counts_of
-from geocount.plans.versioned import read_latest, write_version
+from geocount.plans.versioned import read_latest, version_path, write_version
 from geocount.schema import CHECKIN_COLUMNS, FEED_SCHEMA
 from geocount.streaming.changes import changes_of, event_versions
 
@@ -124,7 +124,7 @@ class IncrementalCounts:
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         if batch_id == 0:
             return None
-        return spark.read.parquet(f"{self.result_dir}/v={batch_id}")  # fails if it is missing
+        return spark.read.parquet(version_path(self.result_dir, batch_id))  # fails if it is missing
 
     def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
