@@ -174,3 +174,30 @@ def on_unit_sphere(lat: Column | str, lon: Column | str) -> dict[str, Column]:
 def straight_distance(km: float) -> float:
     """The straight distance on the unit sphere of points ``km`` apart on the ground."""
     return 2.0 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2.0)
+
+
+def nearby_code(x: Column, y: Column, z: Column) -> Column:
+    """One number for a point on the unit sphere, such that near points mostly get near numbers.
+
+    It takes 21 bits of each coordinate in turns (a Z-order curve).
+    """
+    code = F.lit(0).cast("long")
+    for turn, axis in enumerate((x, y, z)):
+        bits = F.least(F.floor((axis + 1.0) * 2**20), F.lit(2**21 - 1)).cast("long")
+        # Spread the bits so that two places lie free after each.
+        for shift, mask in (
+            (32, 0x1F00000000FFFF), (16, 0x1F0000FF0000FF), (8, 0x100F00F00F00F00F), (4, 0x10C30C30C30C30C3), (2, 0x1249249249249249)
+        ):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        code = code.bitwiseOR(F.shiftleft(bits, turn))
+    return code
+
+
+def distance_from_box(p: Column, box: Column, farthest: bool = False) -> Column:
+    """Squared straight distance of a point (``x, y, z``) from the nearest, or farthest, place of a box (``min_x`` ... ``max_z``)."""
+    out = F.lit(0.0)
+    for axis in "xyz":
+        below, above = box[f"min_{axis}"] - p[axis], p[axis] - box[f"max_{axis}"]
+        gap = F.greatest(F.abs(below), F.abs(above)) if farthest else F.greatest(below, above, F.lit(0.0))
+        out = out + gap * gap
+    return out

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocount.config import materialize
-from geocount.functions.geo import haversine_km, on_unit_sphere
+from geocount.functions.geo import distance_from_box, haversine_km, nearby_code, on_unit_sphere
 from geocount.sources.reports import number_rows
 
 #: Points in a tile (the last one holds up to twice as many), and boxes below one box of the tree.
@@ -25,37 +25,17 @@ BROADCAST_BOXES = 4096
 ROUNDING = 1e-13
 
 
-def _interleaved(axes: list[Column]) -> Column:
-    """One number from 21 bits of each coordinate in [-1, 1], taken in turns, so that near points mostly get near numbers."""
-    code = F.lit(0).cast("long")
-    for turn, axis in enumerate(axes):
-        bits = F.least(F.floor((axis + 1.0) * 2**20), F.lit(2**21 - 1)).cast("long")
-        for shift, mask in ((32, 0x1F00000000FFFF), (16, 0x1F0000FF0000FF), (8, 0x100F00F00F00F00F), (4, 0x10C30C30C30C30C3), (2, 0x1249249249249249)):
-            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
-        code = code.bitwiseOR(F.shiftleft(bits, turn))
-    return code
-
-
 def _apart(p: Column, q: Column) -> Column:
     """Squared straight distance of two points."""
     return (p["x"] - q["x"]) * (p["x"] - q["x"]) + (p["y"] - q["y"]) * (p["y"] - q["y"]) + (p["z"] - q["z"]) * (p["z"] - q["z"])
 
 
-def _from_box(p: Column, box: Column) -> Column:
-    """Squared straight distance of a point from a box; 0 inside."""
-    out = F.lit(0.0)
-    for axis in "xyz":
-        gap = F.greatest(box[f"min_{axis}"] - p[axis], p[axis] - box[f"max_{axis}"], F.lit(0.0))
-        out = out + gap * gap
-    return out
-
-
 def _tiles(snapshot: DataFrame, k: int) -> tuple[DataFrame, int]:
     """``tile``, its ``points`` and its box, and the number of tiles.  Of a crowd on one point only the first k + 1 ids matter."""
     users = snapshot.select((F.col("lat") + 0.0).alias("lat"), (F.col("lon") + 0.0).alias("lon"), "user_id")
     first = users.withColumn("n", F.row_number().over(Window.partitionBy("lat", "lon").orderBy("user_id"))).where(F.col("n") <= k + 1)
     points = first.groupBy("lat", "lon").agg(F.collect_list("user_id").alias("ids")).withColumns(on_unit_sphere("lat", "lon"))
-    points = points.withColumn("code", _interleaved([F.col(c) for c in "xyz"]))
+    points = points.withColumn("code", nearby_code(*(F.col(c) for c in "xyz")))
     points = number_rows(points, [F.col("code"), F.col("lat"), F.col("lon")], "place", start=0, kind="long")
     n_tiles = max(points.count() // TILE, 1)
     tile = F.least(F.floor(F.col("place") / TILE), F.lit(n_tiles - 1)).alias("tile")
@@ -93,7 +73,7 @@ def nearest_users(snapshot: DataFrame, k: int) -> DataFrame:
         *(p[c].alias(c) for c in ("lat", "lon", "x", "y", "z")), bound(p).alias("bound")))).alias("p"))
     near = probes.withColumn("node", F.lit(0).cast("long"))
     for level in _tree(tiles, n_tiles):
-        within = F.filter("children", lambda c: _from_box(F.col("p"), c) <= F.col("p.bound"))
+        within = F.filter("children", lambda c: distance_from_box(F.col("p"), c) <= F.col("p.bound"))
         near = near.join(level, "node").select("p", F.explode(F.transform(within, lambda c: c["id"])).alias("node"))
 
     met = near.join(tiles.select(F.col("tile").alias("node"), "points"), "node")
