@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geocount.config import materialize
 from geocount.operators.snapshot import valid_checkins
 
 #: Users in one place and time span that one part of a crowd holds.
@@ -55,3 +56,41 @@ def co_location_pairs(checkins: DataFrame, seconds: int = 3600) -> DataFrame:
     return meetings.groupBy("user_id", "other_user_id").agg(
         F.sum("n").alias("n_meetings"), F.min("first").alias("first_ts"), F.max("last").alias("last_ts")
     )
+
+
+def contact_tracing(checkins: DataFrame, user_id: int, since: Column, seconds: int = 3600) -> DataFrame:
+    """Everyone that a chain of successive meetings leads to from one user and instant.
+
+    Whoever is reached passes it on, with each later check-in, to others who check in
+    at exactly the same coordinate at the same instant or up to ``seconds`` later.
+    Returns ``user_id, reached_at`` (their own check-in at which it first reached them)
+    and ``n_steps``, the fewest steps that lead there; the first user is reached at
+    ``since`` in 0 steps.
+
+    Each round looks at the check-ins of users just reached earlier or in fewer steps,
+    so the work follows the spread.  They meet others in their span of time and the
+    next one, where only the earliest chain that is still open counts, not each pair.
+    """
+    span = F.floor(F.unix_micros("ts") / (seconds * 1_000_000))
+    rows = valid_checkins(checkins).where(F.col("ts") >= since)
+    rows = materialize(rows.select("user_id", "ts", (F.col("lat") + 0.0).alias("lat"), (F.col("lon") + 0.0).alias("lon"), span.alias("span")).distinct())
+    spark = checkins.sparkSession
+    start = spark.range(1).select(F.lit(user_id).cast("long").alias("user_id"), F.struct(since.alias("at"), F.lit(0).alias("steps")).alias("reached"))
+    reached = new = materialize(start)
+    within = Window.partitionBy("lat", "lon", "span").orderBy("micros").rangeBetween(-seconds * 1_000_000, 0)
+    while new.head(1):
+        spread = rows.join(new, "user_id").where(F.col("ts") >= F.col("reached.at"))
+        spread = spread.select("lat", "lon", "ts", F.explode(F.array("span", F.col("span") + 1)).alias("span"), F.col("reached.steps").alias("steps"))
+        spread = materialize(spread.groupBy("lat", "lon", "ts", "span").agg(F.min("steps").alias("steps")))
+        met = rows.join(spread.select("lat", "lon", "span").distinct(), ["lat", "lon", "span"], "left_semi")
+        none = F.lit(None).cast("long").alias("user_id")
+        both = met.select("lat", "lon", "span", "ts", "user_id", F.lit(None).cast("int").alias("steps")).union(
+            spread.select("lat", "lon", "span", "ts", none, "steps")
+        )
+        fewest = F.min("steps").over(within)
+        found = both.withColumn("micros", F.unix_micros("ts")).withColumn("fewest", fewest).where("user_id is not null and fewest is not null")
+        found = found.groupBy("user_id").agg(F.min(F.struct(F.col("ts").alias("at"), (F.col("fewest") + 1).alias("steps"))).alias("now"))
+        better = found.join(reached, "user_id", "left").where(F.col("reached").isNull() | (F.col("now") < F.col("reached")))
+        new = materialize(better.select("user_id", F.col("now").alias("reached")))
+        reached = materialize(reached.join(new, "user_id", "left_anti").unionByName(new))
+    return reached.select("user_id", F.col("reached.at").alias("reached_at"), F.col("reached.steps").alias("n_steps"))

@@ -85,6 +85,19 @@ def neighbor_counts(
     return neighbor_counts_of(snap, km, wrap=wrap).select("user_id", "n_neighbors")
 
 
+def neighbor_counts_by_venue(checkins: DataFrame, cutoff: str | dt.datetime, km: float) -> DataFrame:
+    """Per venue id: the users checked in there at the cutoff, and the mean of their neighbour counts.
+
+    Users without a venue id form no row but still count as neighbours of others.
+    """
+    _check_km(km)
+    snap = position_snapshot(checkins, cutoff)
+    venues = snap.where("loc_id is not null").select("user_id", "loc_id")
+    return neighbor_counts_of(snap, km).join(venues, "user_id").groupBy("loc_id").agg(
+        F.count(F.lit(1)).alias("n_users"), F.avg("n_neighbors").alias("mean_neighbors")
+    )
+
+
 def neighbor_user_counts(checkins: DataFrame, cutoff: str | dt.datetime, km: float) -> DataFrame:
     """Per user at the cutoff, the other users in the box around them, co-located users included."""
     _check_km(km)

@@ -55,12 +55,16 @@ def daily_moving_average(checkins: DataFrame) -> DataFrame:
 
 
 def hotspots(checkins: DataFrame, min_pct: float = 0.1) -> DataFrame:
-    """Whole-degree cells holding at least ``min_pct`` percent of all check-ins, with their share.
+    """Whole-degree cells holding at least ``min_pct`` percent of all check-ins, with their share."""
+    return hotspots_of(grid_counts(checkins), min_pct)
+
+
+def hotspots_of(cells: DataFrame, min_pct: float = 0.1) -> DataFrame:
+    """The cells of a grid count that hold at least ``min_pct`` percent of its total, with their share.
 
     The total is taken over all cells before filtering, as a scalar subquery
     over the cell table, so no step gathers the cells in one task.
     """
-    cells = grid_counts(checkins)
     with_total = cells.withColumn("__total", cells.select(F.sum("n")).scalar())
     # Exact decimal arithmetic: a cell at exactly the threshold share is kept.
     threshold = F.col("__total") * F.lit(Decimal(str(min_pct)))

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from geocount.config import spread, use_utc
 from geocount.functions.geo import with_neighborhood_box
-from geocount.operators import approx, feed, filters, local_time, meetings, nearest, neighbors, quality, sampling
-from geocount.operators import settlements, snapshot, stats, succession, tiling, trends
+from geocount.operators import approx, feed, filters, history, local_time, meetings, nearest, neighbors
+from geocount.operators import publication, quality, recommendations, sampling, settlements, snapshot, stats, succession, tiling, trends
+from geocount.functions.timefmt import cutoff_literal
 from geocount.operators import sites as sites_ops
 from geocount.plans import layouts, reports
 from geocount.plans.merge import merge_into_table
@@ -319,6 +320,11 @@ def neighbor_counts_wrapped_job(spark: SparkSession, data_dir: str) -> DataFrame
     return neighbors.neighbor_counts(_checkins(spark, data_dir), CUTOFF, KM, wrap=True)
 
 
+def neighbor_counts_by_venue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and their mean neighbour count per venue at the cutoff."""
+    return neighbors.neighbor_counts_by_venue(_checkins(spark, data_dir), CUTOFF, KM)
+
+
 def neighbor_user_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.neighbor_user_counts(_checkins(spark, data_dir), CUTOFF, KM)
 
@@ -395,6 +401,21 @@ def location_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlements.location_clusters(_checkins(spark, data_dir))
 
 
+def contact_tracing_job(spark: SparkSession, data_dir: str, user_id: int = FIND_USER, cutoff: str = CUTOFF) -> DataFrame:
+    """Everyone reachable from one user through successive meetings after the cutoff."""
+    return meetings.contact_tracing(_checkins(spark, data_dir), user_id, cutoff_literal(cutoff))
+
+
+def anonymous_monthly_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts in the finest squares with at least ten users."""
+    return publication.anonymous_monthly_map(_checkins(spark, data_dir))
+
+
+def venue_recommendations_job(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Ten venues for every user, learned from the check-ins up to the cutoff."""
+    return recommendations.venue_recommendations(snapshot.checkins_until(_checkins(spark, data_dir), cutoff))
+
+
 def local_hour_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-ins and users per home zone, weekday and local hour."""
     return local_time.local_hour_profile(_checkins(spark, data_dir), _table(spark, data_dir, "user_zones"))
@@ -445,6 +466,22 @@ def merge_feed_into_checkins_job(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def clean_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean history from the check-in table, the raw lines and the feed.
+
+    Writes the history, the rejected lines, and the rows that can't be restored with
+    their source; a rerun replaces them.
+    """
+    out = job_dir(spark, data_dir, "history")
+    parsed = layouts.stage_parse(spark, _lines(spark, data_dir), f"{out}/staging/parsed_lines")
+    layouts.write_quarantine(parsed, f"{out}/rejected_lines")
+    events = _saved(feed.feed_latest_events(_table(spark, data_dir, "checkin_feed")), f"{out}/staging/events")
+    sources = {"user_checkins": _checkins(spark, data_dir), "checkin_lines": text.accepted_rows(parsed), "checkin_feed": events}
+    rows = history.restore_positions(history.merge_sources(sources))
+    rows.where(~history.is_usable()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return _saved(history.clean_history(rows), f"{out}/clean")
+
+
 # Approximate summaries --------------------------------------------------------------
 
 def approx_daily_users_job(spark: SparkSession, data_dir: str) -> DataFrame:

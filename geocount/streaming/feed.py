@@ -96,7 +96,8 @@ class IncrementalCounts:
     and added to the previous version of the counts table, which is written
     as version ``batch_id + 1``.  A replayed batch recomputes its version from
     the one before it, so replays never double counts, and the work per batch
-    is the batch plus the (small) counts table.
+    is the batch plus the (small) counts table.  ``on_update`` gets each new
+    version and its number, to refresh what is derived from it.
     """
 
     def __init__(
@@ -108,6 +109,7 @@ class IncrementalCounts:
         keys: list[str],
         pattern: str = "*.parquet",
         max_files_per_trigger: int | None = None,
+        on_update: Callable[[DataFrame, int], None] | None = None,
     ) -> None:
         self.spark = spark
         self.source_dir = source_dir
@@ -116,6 +118,7 @@ class IncrementalCounts:
         self.keys = keys
         self.pattern = pattern
         self.max_files_per_trigger = max_files_per_trigger
+        self.on_update = on_update
 
     @property
     def result_dir(self) -> str:
@@ -137,6 +140,8 @@ class IncrementalCounts:
                 *self.keys, (F.coalesce("n", F.lit(0)) + F.coalesce("__d", F.lit(0))).cast("bigint").alias("n")
             )
         write_version(merged.where(F.col("n") != 0), self.result_dir, version=batch_id + 1)
+        if self.on_update is not None:
+            self.on_update(spark.read.parquet(version_path(self.result_dir, batch_id + 1)), batch_id + 1)
 
     def run(self) -> None:
         reader = self.spark.readStream.schema(FEED_SCHEMA)
