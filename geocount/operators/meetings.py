@@ -58,39 +58,55 @@ def co_location_pairs(checkins: DataFrame, seconds: int = 3600) -> DataFrame:
     )
 
 
+def _met(rows: DataFrame, carriers: DataFrame, seconds: int) -> DataFrame:
+    """The check-ins ``rows`` that have one of ``carriers`` at their coordinate at the same instant or up to ``seconds`` before.
+
+    Both have ``lat, lon, ts`` and ``span``.  Carriers count in their own span of time and
+    the next one, and each span of a place is looked through once, in order, so a crowd
+    costs no pairs.
+    """
+    place = ["lat", "lon", "span"]
+    spread = carriers.select("lat", "lon", F.explode(F.array("span", F.col("span") + 1)).alias("span"), "ts").distinct()
+    rows = rows.join(spread.select(*place).distinct(), place, "left_semi").select(*place, "ts", "user_id")
+    both = rows.withColumn("carries", F.lit(None).cast("boolean")).unionByName(
+        spread.withColumns({"user_id": F.lit(None).cast("long"), "carries": F.lit(True)})
+    )
+    before = Window.partitionBy(*place).orderBy("micros").rangeBetween(-seconds * 1_000_000, 0)
+    both = both.withColumn("micros", F.unix_micros("ts")).withColumn("met", F.max("carries").over(before))
+    return both.where("user_id is not null and met").select("user_id", "ts")
+
+
 def contact_tracing(checkins: DataFrame, user_id: int, since: Column, seconds: int = 3600) -> DataFrame:
     """Everyone that a chain of successive meetings leads to from one user and instant.
 
     Whoever is reached passes it on, with each later check-in, to others who check in
     at exactly the same coordinate at the same instant or up to ``seconds`` later.
     Returns ``user_id, reached_at`` (their own check-in at which it first reached them)
-    and ``n_steps``, the fewest steps that lead there; the first user is reached at
-    ``since`` in 0 steps.
+    and ``n_steps``, one more than the fewest of those who passed it on to them then; the
+    first user is reached at ``since`` in 0 steps.
 
-    Each round looks at the check-ins of users just reached earlier or in fewer steps,
-    so the work follows the spread.  They meet others in their span of time and the
-    next one, where only the earliest chain that is still open counts, not each pair.
+    A first series of rounds finds the instants: each looks at users just reached, or
+    reached earlier than known before.  A second one counts the steps from user to user.
     """
-    span = F.floor(F.unix_micros("ts") / (seconds * 1_000_000))
+    span = F.floor(F.unix_micros("ts") / (seconds * 1_000_000)).alias("span")
     rows = valid_checkins(checkins).where(F.col("ts") >= since)
-    rows = materialize(rows.select("user_id", "ts", (F.col("lat") + 0.0).alias("lat"), (F.col("lon") + 0.0).alias("lon"), span.alias("span")).distinct())
-    spark = checkins.sparkSession
-    start = spark.range(1).select(F.lit(user_id).cast("long").alias("user_id"), F.struct(since.alias("at"), F.lit(0).alias("steps")).alias("reached"))
+    rows = materialize(rows.select("user_id", "ts", (F.col("lat") + 0.0).alias("lat"), (F.col("lon") + 0.0).alias("lon"), span).distinct())
+    start = checkins.sparkSession.range(1).select(F.lit(user_id).cast("long").alias("user_id"), since.alias("at"))
+    carried = lambda users: rows.join(users, "user_id").where("ts >= at")
+
     reached = new = materialize(start)
-    within = Window.partitionBy("lat", "lon", "span").orderBy("micros").rangeBetween(-seconds * 1_000_000, 0)
     while new.head(1):
-        spread = rows.join(new, "user_id").where(F.col("ts") >= F.col("reached.at"))
-        spread = spread.select("lat", "lon", "ts", F.explode(F.array("span", F.col("span") + 1)).alias("span"), F.col("reached.steps").alias("steps"))
-        spread = materialize(spread.groupBy("lat", "lon", "ts", "span").agg(F.min("steps").alias("steps")))
-        met = rows.join(spread.select("lat", "lon", "span").distinct(), ["lat", "lon", "span"], "left_semi")
-        none = F.lit(None).cast("long").alias("user_id")
-        both = met.select("lat", "lon", "span", "ts", "user_id", F.lit(None).cast("int").alias("steps")).union(
-            spread.select("lat", "lon", "span", "ts", none, "steps")
-        )
-        fewest = F.min("steps").over(within)
-        found = both.withColumn("micros", F.unix_micros("ts")).withColumn("fewest", fewest).where("user_id is not null and fewest is not null")
-        found = found.groupBy("user_id").agg(F.min(F.struct(F.col("ts").alias("at"), (F.col("fewest") + 1).alias("steps"))).alias("now"))
-        better = found.join(reached, "user_id", "left").where(F.col("reached").isNull() | (F.col("now") < F.col("reached")))
-        new = materialize(better.select("user_id", F.col("now").alias("reached")))
+        found = _met(rows, carried(new), seconds).groupBy("user_id").agg(F.min("ts").alias("now"))
+        earlier = found.join(reached, "user_id", "left").where("at is null or now < at")
+        new = materialize(earlier.select("user_id", F.col("now").alias("at")))
         reached = materialize(reached.join(new, "user_id", "left_anti").unionByName(new))
-    return reached.select("user_id", F.col("reached.at").alias("reached_at"), F.col("reached.steps").alias("n_steps"))
+
+    arrivals = materialize(rows.join(reached, "user_id").where("ts = at"))
+    last, steps = start, 0
+    counted = materialize(start.withColumn("n_steps", F.lit(0)))
+    while last.head(1):
+        steps += 1
+        waiting = arrivals.join(counted, "user_id", "left_anti")
+        last = materialize(_met(waiting, carried(last), seconds).select("user_id", F.col("ts").alias("at")).distinct())
+        counted = counted.unionByName(last.withColumn("n_steps", F.lit(steps)))
+    return counted.select("user_id", F.col("at").alias("reached_at"), "n_steps")

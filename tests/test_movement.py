@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geocount.operators import local_time, meetings, succession
+from geocount.operators.recommendations import venue_recommendations
 from geocount.schema import CHECKIN_SCHEMA, ZONE_SCHEMA
 
 
@@ -100,3 +101,36 @@ def test_spark_knows_every_zone_name(spark):
     names = spark.createDataFrame([(n,) for n in local_time.available_timezones()], "name string")
     zones = names.select(local_time.known_zone(F.col("name")).alias("zone")).where("zone is not null")
     assert zones.select(local_time.local_instant(F.timestamp_seconds(F.lit(0)), F.col("zone")).alias("t")).where("t is null").count() == 0
+
+
+def test_contacts_pass_on_what_reached_them(spark):
+    hour = 3600
+    rows = [
+        (1, at(0), 1.0, 1.0, 1),
+        (2, at(hour), 1.0, 1.0, 1),  # just within the hour of user 1
+        (3, at(hour + 1), 1.0, 1.0, 1),  # met user 2 only
+        (4, at(0), 1.0, 1.0, 1), (4, at(9 * hour), 7.0, 7.0, 1),  # with user 1 at once
+        (5, at(8 * hour), 7.0, 7.0, 1),  # before user 4 came
+        (6, at(10 * hour), 7.0, 7.0, 1), (6, at(5), 3.0, 3.0, 1),
+        (7, at(6), 3.0, 3.0, 1),  # met user 6 before anything had reached them
+        (8, at(-1), 1.0, 1.0, 1),
+    ]
+    since = F.timestamp_seconds(F.lit(int(at(0).timestamp())))
+    found = meetings.contact_tracing(spark.createDataFrame(rows, CHECKIN_SCHEMA), 1, since)
+    found = {r.user_id: (r.s - int(at(0).timestamp()), r.n_steps) for r in found.withColumn("s", F.unix_seconds("reached_at")).collect()}
+    assert found == {1: (0, 0), 2: (hour, 1), 3: (hour + 1, 2), 4: (0, 1), 6: (10 * hour, 2)}
+
+
+def test_recommended_venues_are_new_and_near(spark):
+    rows = [(u, at(u), 10.0 + (v > 5) * 30, 10.0, v) for u in range(1, 7) for v in range(1, 12) if (u + v) % 3]
+    rows += [(9, at(0), 10.0, 10.0, 1), (9, at(1), 10.0, 10.0, None), (10, at(0), None, None, 99)]
+    found: dict = {}
+    for r in venue_recommendations(spark.createDataFrame(rows, CHECKIN_SCHEMA), k=4).orderBy("user_id", "rank").collect():
+        assert r.rank == len(found.setdefault(r.user_id, [])) + 1
+        found[r.user_id].append((r.loc_id, r.score))
+    visited = {u: {r[4] for r in rows if r[0] == u} for u in found}
+    assert set(found) == {*range(1, 7), 9, 10}
+    for user, venues in found.items():
+        assert len({v for v, _ in venues} - visited[user]) == len(venues) == min(4, 12 - len(visited[user] - {None}))
+        assert [s for _, s in venues] == sorted((s for _, s in venues), reverse=True)
+    assert {v for v, _ in found[9]} == {2, 3, 4, 5}  # those of the area that user 9 knows
