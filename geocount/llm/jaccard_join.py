@@ -79,6 +79,31 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         "doc", "other", "m.both", "m.either"), "compared-pairs")
 
 
+def _open_pairs(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs of region members that may be similar and aren't connected yet.
+
+    Members connected with their region's pivot need no comparison among themselves,
+    so only the others are joined with the whole region.  All that two sets share
+    comes at or after their first common shingle in the order of rarity, so the
+    shorter rest from there on bounds it; documents around one common passage are
+    told apart by this alone.
+    """
+    labels = small_enough(groups)
+    of = lambda side: labels.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
+    members = met.select("token", "place", "doc", "n", "at", F.col("pivot.doc").alias("pivot"))
+    members = members.join(of("doc"), "doc", "left").join(of("pivot"), "pivot", "left").select(
+        "token", "place", "doc", "n", "at",
+        F.coalesce("doc_group", "doc").alias("group"), F.coalesce("pivot_group", "pivot").alias("pivot_group"),
+    )
+    members = stored(members, "region-members")
+    other = members.drop("pivot_group").select("token", *(F.col(c).alias(f"other_{c}") for c in ("place", "doc", "n", "at", "group")))
+    shared = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
+    once = (F.col("other_group") == F.col("pivot_group")) | (F.col("other_place") < F.col("place"))
+    possible = (100 + percent) * shared >= percent * (F.col("n") + F.col("other_n"))
+    pairs = members.where("group <> pivot_group").join(other, "token")
+    return pairs.where(once & possible & (F.col("group") != F.col("other_group"))).select("doc", F.col("other_doc").alias("other")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT
 ) -> DataFrame:
@@ -108,7 +133,8 @@ def near_duplicates(
     met = postings.select(
         "*", F.row_number().over(region).alias("place"), F.first(member).over(region).alias("pivot"), F.lag(member).over(region).alias("previous")
     )
-    met = stored(met.where("place > 1"), "regions")
+    alone = (F.col("place") == 1) & F.lead("doc").over(region).isNull()
+    met = stored(met.withColumn("alone", alone).where("not alone").drop("alone"), "regions")
 
     def pairs(members: DataFrame, other: str) -> DataFrame:
         """Pairs whose sizes allow the similarity, with the number of rare shingles they meet at."""
@@ -155,10 +181,8 @@ def near_duplicates(
     links = links.union(linked(compare(stored(in_reach(apart(rest)), "open-pivots"), texts)))
     groups = stored(components(links), "groups")
 
-    between = met.select("token", F.col("place").alias("other_place"), member.alias("member"))
-    inner = met.where("place > 3").select("token", "place", "doc", "n").join(between, "token").where("other_place < place - 1")
-    rest = pairs(inner, "member").select("doc", "other")
-    links = links.union(linked(compare(close_enough(in_reach(apart(rest)), "open-pairs"), texts)))
+    rest = _open_pairs(met, groups, percent)
+    links = links.union(linked(compare(close_enough(in_reach(rest), "open-pairs"), texts)))
     groups = components(links)
 
     own = sets.select("doc", "n", "signature").join(small_enough(classes.where("copies > 1")), ["n", "signature"], "left")
