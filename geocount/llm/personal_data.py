@@ -3,8 +3,8 @@
 Fixed patterns find the well-formed ones.  A character-level tagger, trained on
 the spans that the patterns find in the corpus, adds what they miss, such as a
 phone number without its plus sign.  It reads overlapping windows around digits
-and @ signs, without which there is none of these kinds; of the spans that
-overlapping windows see, the whole ones win over those that a window cuts off.
+and @ signs, without which there is none of these kinds.  Parts that windows cut off
+are joined with what the next window sees, and the longest spans of a text win.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from geocount.llm.bilstm_crf import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW = 64
-#: At most so many windows train the tagger, those with the least hashes of their text.
+#: At most so many windows train the tagger, half of them with personal data; those with the least hashes of their text.
 TRAINING_WINDOWS = 2_000
 EPOCHS = 6
 #: Windows tagged at a time.
@@ -39,6 +39,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]")
+# What the tagger's numbers may consist of, and signs that tie a span to more of the same token before or after it.
+_NUMBER = re.compile(r"[+(]?[0-9][0-9 ().-]*[0-9]")
+_TIED_BEFORE = re.compile(r"(?:[^\W_]|[0-9][-./:,_]|[_@#$%&=/+])\Z")
+_TIED_AFTER = re.compile(r"[^\W_]|[-./:,_][0-9]|[_@#$%&=]")
 
 
 def _digits(text: str) -> list[int]:
@@ -60,6 +64,13 @@ def is_valid(kind: str, text: str) -> bool:
     return 13 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def stands_alone(kind: str, text: str, start: int, end: int) -> bool:
+    """Whether a span that no pattern vouches for is a whole token of its kind, and no piece of a longer number or word."""
+    if kind in ("card", "phone") and not _NUMBER.fullmatch(text, start, end):
+        return False
+    return is_valid(kind, text[start:end]) and not _TIED_BEFORE.search(text[max(0, start - 2) : start]) and not _TIED_AFTER.match(text, end)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     at, free = text.find("@"), 0
     while at >= 0:
@@ -126,7 +137,7 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                     texts.append(own)
                     tags.append(marks.tobytes())
             if not spans:
-                for start in _window_starts(text or "")[:2]:
+                for start in _window_starts(text or ""):
                     texts.append(text[start : start + WINDOW])
                     tags.append(bytes(len(texts[-1])))
         yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(tags, pa.binary())], names=["text", "tags"])
@@ -135,7 +146,9 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def train(docs: DataFrame, text_column: str = "text") -> Tagger | None:
     """Train a tagger on windows around the spans that the patterns find; None if they find nothing."""
     windows = docs.select(text_column).mapInArrow(_training_windows, "text string, tags binary")
-    rows = windows.orderBy(F.xxhash64("text"), "text").limit(TRAINING_WINDOWS).collect()
+    empty = F.ltrim(F.hex("tags"), F.lit("0")) == ""
+    sample = lambda rows: rows.orderBy(F.xxhash64("text"), "text").limit(TRAINING_WINDOWS // 2)
+    rows = sample(windows.where(~empty)).union(sample(windows.where(empty))).collect()
     if not any(any(r["tags"]) for r in rows):
         return None
     x, y = np.full((WINDOW, len(rows)), 0), np.zeros((WINDOW, len(rows)), dtype=np.int64)
@@ -157,9 +170,23 @@ def _tagged_spans(tags: np.ndarray) -> Iterator[tuple[str, int, int]]:
             start = i
 
 
+def _joined(parts: list[tuple[str, int, int, bool]]) -> Iterator[Span]:
+    """Spans of one text, with parts that a window cut off joined to what other windows saw of them."""
+    last = None
+    for kind, a, b, cut in sorted(parts):
+        if last and last[0] == kind and a < last[2] and (cut or last[3]):
+            last = (kind, last[1], max(b, last[2]), cut if b > last[2] else last[3])
+            continue
+        if last:
+            yield last[:3]
+        last = (kind, a, b, cut)
+    if last:
+        yield last[:3]
+
+
 def _model_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     """Valid spans of every text, reconciled over its windows."""
-    found: list[dict[Span, bool]] = [{} for _ in texts]
+    found: list[set[tuple[str, int, int, bool]]] = [set() for _ in texts]
     windows = [(i, start) for i, text in enumerate(texts) for start in _window_starts(text)]
     for begin in range(0, len(windows), TAGGED):
         some = windows[begin : begin + TAGGED]
@@ -172,13 +199,13 @@ def _model_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
                 for kind, a, b in _tagged_spans(tags):
                     a, b = a + start, min(b + start, len(texts[i]))
                     cut_off = (a == start > 0) or (b == start + WINDOW < len(texts[i]))
-                    if a < b and not cut_off:
-                        found[i][kind, a, b] = True
+                    if a < b:
+                        found[i].add((kind, a, b, cut_off))
     result = []
-    for text, spans in zip(texts, found):
+    for text, parts in zip(texts, found):
         chosen: list[Span] = []
-        for kind, a, b in sorted(spans, key=lambda s: (s[1] - s[2], s)):
-            if is_valid(kind, text[a:b]) and all(b <= c or a >= d for _, c, d in chosen):
+        for kind, a, b in sorted(set(_joined(list(parts))), key=lambda s: (s[1] - s[2], s)):
+            if stands_alone(kind, text, a, b) and all(b <= c or a >= d for _, c, d in chosen):
                 chosen.append((kind, a, b))
         result.append(chosen)
     return result
