@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from geocount.llm.arrow_rows import add_columns
 from geocount.llm.components import components
 from geocount.llm.rarity import rare_tokens, token_levels
-from geocount.llm.stored import small_enough, stored
+from geocount.llm.stored import small_enough, stored, stored_alone
 from geocount.llm.words import Words, shingle_sets
 
 #: Similar documents share at least so many percent of their shingles.
@@ -69,14 +69,18 @@ def _shared(texts: pa.Array, others: pa.Array) -> list:
 
 
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``distance`` and ``similar`` counts of stored pairs (doc, other), read from whole texts (doc, text)."""
+    """How many shingles stored pairs (doc, other) have in ``both`` and in ``either``, read from whole texts (doc, text)."""
+    return stored_alone(lambda: _compared(pairs, texts), "compared-pairs")
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     needed = stored(pairs.select("doc").union(pairs.select("other")).distinct(), "compared-documents")
     found = stored(texts.join(small_enough(needed), "doc"), "compared-texts")
     both = found.join(small_enough(pairs), "doc").join(found.toDF("other", "other_text"), "other")
     added = T.StructType([T.StructField("both", T.LongType()), T.StructField("either", T.LongType())])
     compared = add_columns(both, ["text", "other_text"], lambda: _shared, added, ["doc", "other"])
-    return stored(compared.groupBy("doc", "other").agg(F.max(F.struct(F.col("both") / F.col("either"), "both", "either")).alias("m")).select(
-        "doc", "other", "m.both", "m.either"), "compared-pairs")
+    best = F.max(F.struct(F.col("both") / F.col("either"), "both", "either")).alias("m")
+    return compared.groupBy("doc", "other").agg(best).select("doc", "other", "m.both", "m.either")
 
 
 def _open_pairs(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -144,6 +148,9 @@ def near_duplicates(
 
     def close_enough(rows: DataFrame, name: str) -> DataFrame:
         """The pairs that their parity bits don't rule out."""
+        return stored_alone(lambda: within_bits(rows, name), name)
+
+    def within_bits(rows: DataFrame, name: str) -> DataFrame:
         rows = stored(rows, f"met-{name}")
         needed = stored(rows.select("doc").union(rows.select("other")).distinct(), f"{name}-documents")
         bits = stored(distinct.select("doc", "n", "parities").join(small_enough(needed), "doc"), f"{name}-parities")
@@ -151,7 +158,7 @@ def near_duplicates(
         changed = F.zip_with("parities", "other_parities", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
         least = F.aggregate(changed, F.lit(0), lambda a, b: a + b)
         both = both.where((100 + percent) * least <= (100 - percent) * (F.col("n") + F.col("other_n")))
-        return stored(both.select(*rows.columns).distinct(), name)
+        return both.select(*rows.columns).distinct()
 
     candidates = pairs(met, "pivot").unionByName(pairs(met, "previous")).groupBy("doc", "other").agg(F.max("meetings").alias("meetings"))
     candidates = close_enough(candidates, "pivots")
@@ -160,7 +167,7 @@ def near_duplicates(
     linked = lambda compared: compared.where(100 * F.col("both") >= percent * F.col("either")).select(F.col("doc").alias("a"), F.col("other").alias("b"))
     distances = compare(first, texts)
     links = linked(distances)
-    groups = stored(components(links), "groups")
+    groups = stored_alone(lambda: components(links), "groups")
 
     def apart(rows: DataFrame) -> DataFrame:
         """The pairs whose documents aren't connected yet."""
@@ -179,11 +186,11 @@ def near_duplicates(
 
     rest = candidates.select("doc", "other").join(first, ["doc", "other"], "left_anti")
     links = links.union(linked(compare(stored(in_reach(apart(rest)), "open-pivots"), texts)))
-    groups = stored(components(links), "groups")
+    groups = stored_alone(lambda: components(links), "groups")
 
-    rest = _open_pairs(met, groups, percent)
-    links = links.union(linked(compare(close_enough(in_reach(rest), "open-pairs"), texts)))
-    groups = components(links)
+    rest = stored_alone(lambda: in_reach(_open_pairs(met, groups, percent)), "open-members")
+    links = links.union(linked(compare(close_enough(rest, "open-pairs"), texts)))
+    groups = stored_alone(lambda: components(links), "groups")
 
     own = sets.select("doc", "n", "signature").join(small_enough(classes.where("copies > 1")), ["n", "signature"], "left")
     own = own.withColumn("node", F.when(F.col("n") > 0, F.coalesce("first", "doc")).otherwise(F.col("doc")))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from geocount.config import checkpoint_dir
 
 #: Tables of up to so many rows of a few numbers are broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 500_000
+#: Folders of the tables that :func:`stored` wrote in this thread and that still exist.
+_written = threading.local()
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,9 +38,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(path)
     finally:
         session.conf.set(_RELEASE_SHUFFLES, before)
+    _folders().append(path)
     return session.read.schema(df.schema).parquet(path)
 
 
+def _folders() -> list[str]:
+    if not hasattr(_written, "folders"):
+        _written.folders = []
+    return _written.folders
+
+
+def stored_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write what ``make`` returns and delete the tables that were stored on the way to it.
+
+    Those tables, each in a new folder of its own, must serve nothing but this result.
+    """
+    folders = _folders()
+    first = len(folders)
+    result = stored(make(), name)
+    session = result.sparkSession
+    for folder in folders[first:-1]:
+        path = session._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(session._jsc.hadoopConfiguration()).delete(path, True)
+    del folders[first:-1]
+    return result
+
+
 def small_enough(df: DataFrame) -> DataFrame:
     """Ask for a broadcast of a stored table of a few numbers a row if its counted rows are few."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
