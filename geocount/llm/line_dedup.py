@@ -99,9 +99,12 @@ def repeated_lines(
     met = stored(met.where("place > 1"), "met-lines")
 
     def possible(other: str) -> Column:
-        """Length filter, and position filter: tokens left after the shared one on both sides."""
+        """Length filter, and position filter: all that two lines share comes at or after the first token they share.
+
+        A similar pair passes at that token; where it fails is a later one, so every meeting is tested by itself.
+        """
         n, at = F.col(f"{other}.n"), F.col(f"{other}.at")
-        most = F.least(F.col("n") - F.col("at"), n - at) + F.least("at", at)
+        most = F.least(F.col("n") - F.col("at"), n - at)
         long_enough = 100 * F.least("n", n) >= percent * F.greatest("n", n)
         return long_enough & ((100 + percent) * most >= percent * (F.col("n") + n))
 
