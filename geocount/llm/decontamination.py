@@ -1,11 +1,12 @@
 """Benchmark decontamination: documents that repeat passages of test items word for word.
 
-A prefix-filtered set join on words.  Every run of ``window`` words of an item
-(or the whole item, when it is shorter) must lie in a document as it stands, so
-its rarest word is the one token that the document cannot lack.  Only document
-words equal to such a token are joined with the runs behind it; length and
-position bounds drop runs that would leave the document; the rest are verified
-word by word.
+A prefix-filtered set join on shingles, runs of ``SHINGLE`` words.  A document
+that holds a window of an item (``window`` successive words, or the whole item
+when it is shorter) holds all shingles of it, so the rarest one in the documents
+is a token that it cannot lack.  Windows are stored under their tokens; documents
+look up their own shingles, with the words around them.  Length and position
+bounds drop windows that would leave the document, and the rest are compared word
+by word.
 
 Words are ASCII letters and digits and all non-ASCII characters, with A-Z
 lower-cased.  Null and empty texts have no words.
@@ -14,144 +15,139 @@ lower-cased.  Null and empty texts have no words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geocount.config import materialize
-from geocount.llm.arrow_rows import add_columns
+from geocount.llm.arrow_rows import text_slices
 from geocount.llm.rarity import BUCKETS, token_levels
-from geocount.llm.words import LETTERS_AND_DIGITS, word_hashes
+from geocount.llm.stored import BROADCAST_ROWS, small_enough, stored
+from geocount.llm.words import LETTERS_AND_DIGITS, Words, mix, word_hashes, word_runs
 
 WINDOW = 13
-#: Items go to the tasks in blocks of about so many words (some 30 MB).
-BLOCK_WORDS = 1_000_000
-#: Candidate runs that are verified at a time.
-PAIRS = 1 << 20
-_FILTER_BITS = 20
+SHINGLE = 5
+#: Shingles that a task looks at or sends at a time.
+ROWS = 1 << 16
+#: The filter of tokens that every task gets has at most so many bits (32 MB).
+MOST_BITS = 1 << 28
+_BITMAP = 1 << 15  # bits of one bitmap of Spark's bitmap functions
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def _around(words: np.ndarray, place: np.ndarray, begin: np.ndarray, end: np.ndarray, before: int, size: int) -> pa.Array:
+    """For each place the words from ``before`` words ahead of it on, 0 outside ``begin`` to ``end``."""
+    at = place[:, None] - before + np.arange(size)
+    inside = (at >= begin[:, None]) & (at < end[:, None])
+    found = np.where(inside, words[np.clip(at, 0, max(0, len(words) - 1))], np.uint64(0)) if len(place) else np.zeros(0, np.uint64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(place) + 1, dtype=np.int32) * size), pa.array(found.ravel().view(np.int64)))
+
+
+def _tokens(words: Words, levels: np.ndarray, window: int) -> dict[str, np.ndarray]:
+    """The rarest shingle of every window; successive windows with the same one share a row."""
+    n = np.diff(words.first)
+    windows = np.where(n >= window, n - window + 1, np.minimum(n, 1))
+    row = np.repeat(np.arange(len(n)), windows)
+    start = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows) + words.first[row]
+    token = np.zeros(len(words.hashes), np.uint64)
+    order = np.full(len(words.hashes) + window, np.iinfo(np.uint64).max)
+    for size in range(1, SHINGLE + 1):
+        runs, place = word_runs(words, size)
+        wanted = np.minimum(n, SHINGLE)[np.searchsorted(words.first, place, side="right") - 1] == size
+        runs, place = runs[wanted], place[wanted]
+        token[place] = runs
+        level = levels[(runs % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64)
+        order[place] = (level << np.uint64(57)) | (runs >> np.uint64(7))
+    length, size = np.minimum(n, window)[row], np.minimum(n, SHINGLE)[row]
+    offsets = np.arange(max(1, window - SHINGLE + 1))
+    choices = order[start[:, None] + offsets]
+    choices[offsets > (length - size)[:, None]] = np.iinfo(np.uint64).max
+    place = start + choices.argmin(axis=1) if len(start) else start
+    place, first, count = np.unique(place, return_index=True, return_counts=True)
+    return {
+        "token": token[place], "place": place, "row": row[first], "size": size[first], "length": length[first],
+        "begin": start[first], "last": start[first + count - 1],
+    }
+
+
+def _item_windows(benchmark: DataFrame, item: str, text: str, levels: np.ndarray, window: int) -> DataFrame:
+    """One row for each item and token, with the words that the token's windows cover."""
+    before, around = window - 1, 2 * window - 1
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in text_slices(batch, 1)):
+            words = word_hashes(part.column(1), LETTERS_AND_DIGITS)
+            t = _tokens(words, levels, window)
+            covered = _around(words.hashes, t["place"], t["begin"], t["last"] + t["length"], before, around)
+            first, last = t["begin"] - t["place"] + before, t["last"] - t["place"] + before
+            one = mix(t["token"] + first.astype(np.uint64))
+            for column in covered.flatten().to_numpy().view(np.uint64).reshape(-1, around).T:
+                one = mix(one * np.uint64(3) + column)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column(0).take(pa.array(t["row"])), pa.array(one.view(np.int64)), pa.array(t["token"].view(np.int64)),
+                    *(pa.array(a.astype(np.int32)) for a in (t["size"], t["length"], first, last)), covered,
+                ],
+                names=["item", "passage", "token", "size", "length", "first", "last", "covered"],
+            )
+
+    items = benchmark.select(F.col(item).cast("long"), F.col(text)).dropna()
+    return items.mapInArrow(
+        cut, "item long, passage long, token long, size int, length int, first int, last int, covered array<long>"
+    )
 
 
-@dataclass
-class ItemBlock:
-    """The runs of a block of items, grouped by their rarest word."""
-
-    words: np.ndarray  #: words of all items, one item after the other
-    tokens: np.ndarray  #: distinct rarest words, ascending
-    first: np.ndarray  #: runs of token i: from first[i] to first[i + 1]
-    start: np.ndarray  #: a run's first word in ``words``
-    offset: np.ndarray  #: the rarest word's place in the run
-    length: np.ndarray
-    item: np.ndarray  #: the run's item id
-    maybe: np.ndarray  #: by the lower bits of a hash: whether it can be a token
-
-
-def item_block(ids: list[int], texts: list[str], levels: np.ndarray, window: int) -> ItemBlock:
-    words = word_hashes(pa.array(texts, pa.string()), LETTERS_AND_DIGITS)
-    h, n = words.hashes, np.diff(words.first)
-    runs = np.where(n >= window, n - window + 1, np.minimum(n, 1))
-    item = np.repeat(np.arange(len(n)), runs)
-    start = np.arange(runs.sum()) + np.repeat(words.first[:-1] - np.concatenate(([0], np.cumsum(runs)[:-1])), runs)
-    length = np.minimum(n, window)[item]
-    rarity = levels[(h % np.uint64(BUCKETS)).astype(np.int64)]
-    order = np.empty(len(h), dtype=np.int64)
-    order[np.lexsort((h, rarity))] = np.arange(len(h))  # equal words share no place, but the first of them wins
-    padded = np.append(order, np.full(window, np.iinfo(np.int64).max))
-    places = padded[start[:, None] + np.arange(window)]
-    places[np.arange(window) >= length[:, None]] = np.iinfo(np.int64).max
-    offset = places.argmin(axis=1) if len(start) else np.zeros(0, np.int64)
-    rarest = h[start + offset]
-    by_token = np.argsort(rarest, kind="stable")
-    tokens, first = np.unique(rarest[by_token], return_index=True)
-    maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
-    maybe[(tokens & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)] = True
-    return ItemBlock(
-        h, tokens, np.append(first, len(rarest)), start[by_token], offset[by_token], length[by_token],
-        np.array(ids, dtype=np.int64)[item[by_token]], maybe,
-    )
-
-
-def _matches(h: np.ndarray, first: np.ndarray, block: ItemBlock) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Verified occurrences as (first word, length, item id) arrays."""
-    if not len(block.tokens):
-        return
-    at = np.flatnonzero(block.maybe[(h & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)])
-    token = np.minimum(np.searchsorted(block.tokens, h[at]), len(block.tokens) - 1)
-    same = block.tokens[token] == h[at]
-    at, token = at[same], token[same]
-    sizes = np.diff(block.first)[token]
-    ends = np.cumsum(sizes)
-    begin = 0
-    while begin < len(at):
-        stop = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + PAIRS, side="right")))
-        size = sizes[begin:stop]
-        run = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(block.first[token[begin:stop]], size)
-        place = np.repeat(at[begin:stop], size)
-        start, length = place - block.offset[run], block.length[run]
-        row = np.searchsorted(first, place, side="right") - 1
-        ok = (start >= first[row]) & (start + length <= first[row + 1])
-        start, length, run = start[ok], length[ok], run[ok]
-        for i in range(int(length.max(initial=0))):
-            inside = i < length
-            ok = ~inside
-            ok[inside] = h[start[inside] + i] == block.words[block.start[run[inside]] + i]
-            start, length, run = start[ok], length[ok], run[ok]
-        yield start, length, block.item[run]
-        begin = stop
-
-
-def _search(block: ItemBlock, texts: pa.Array, spans: pa.Array, items: pa.Array) -> list:
-    words = word_hashes(texts, LETTERS_AND_DIGITS)
-    h, first = words.hashes, words.first
-    edges = np.zeros(len(h) + 1, dtype=np.int64)
-    rows = len(first) - 1
-    earlier = np.repeat(np.arange(rows), np.diff(spans.offsets))
-    if len(earlier):
-        np.add.at(edges, first[earlier] + spans.flatten().field("start").to_numpy(), 1)
-        np.add.at(edges, first[earlier] + spans.flatten().field("end").to_numpy(), -1)
-    found_rows = [np.repeat(np.arange(rows), np.diff(items.offsets))]
-    found_items = [items.flatten().to_numpy(zero_copy_only=False).astype(np.int64)]
-    for start, length, item in _matches(h, first, block):
-        np.add.at(edges, start, 1)
-        np.add.at(edges, start + length, -1)
-        found_rows.append(np.searchsorted(first, start, side="right") - 1)
-        found_items.append(item)
-    hit = np.concatenate(([False], np.cumsum(edges)[:-1] > 0, [False]))  # a word before and after
-    breaks = np.zeros(len(h) + 1, dtype=bool)
-    breaks[first] = True
-    begins = np.flatnonzero(hit[1:] & (~hit[:-1] | breaks))
-    ends = np.flatnonzero(hit[:-1] & (~hit[1:] | breaks))
-    row = np.searchsorted(first, begins, side="right") - 1
-    span = pa.StructArray.from_arrays(
-        [pa.array((begins - first[row]).astype(np.int32)), pa.array((ends - first[row]).astype(np.int32))], names=["start", "end"]
-    )
-    pairs = np.unique(np.stack((np.concatenate(found_rows), np.concatenate(found_items))), axis=1)
-    offsets = lambda r: pa.array(np.searchsorted(r, np.arange(rows + 1)).astype(np.int32))
-    return [
-        pa.array(np.diff(first)),
-        pa.ListArray.from_arrays(offsets(row), span),
-        pa.ListArray.from_arrays(offsets(pairs[0]), pa.array(pairs[1])),
-    ]
-
-
-def _blocks(benchmark: DataFrame, item_column: str, text_column: str, levels: np.ndarray, window: int) -> Iterator[ItemBlock]:
-    ids, texts, size = [], [], 0
-    rows = benchmark.select(F.col(item_column).cast("long"), F.col(text_column)).dropna()
-    for item, text in rows.toLocalIterator():
-        ids.append(item)
-        texts.append(text)
-        size += len(text) // 4 + 1
-        if size >= BLOCK_WORDS:
-            yield item_block(ids, texts, levels, window)
-            ids, texts, size = [], [], 0
-    if ids:
-        yield item_block(ids, texts, levels, window)
+def _token_filter(passages: DataFrame) -> np.ndarray:
+    """Bits of the tokens' lowest digits.  Its size grows with their number, up to ``MOST_BITS``."""
+    bits = min(MOST_BITS, max(_BITMAP, 1 << (64 * passages.count()).bit_length()))
+    place = F.col("token").bitwiseAND(F.lit(bits - 1)) + 1
+    maps = passages.groupBy(F.bitmap_bucket_number(place).alias("b")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("m"))
+    found = np.zeros(bits // 8, np.uint8)
+    for row in maps.collect():
+        found[(row.b - 1) * _BITMAP // 8 : row.b * _BITMAP // 8] = np.frombuffer(row.m, np.uint8)
+    return found
+
+
+def _document_shingles(docs: DataFrame, text: str, tokens: np.ndarray, sizes: list[int], window: int) -> DataFrame:
+    """The shingles of all documents that may be tokens, with the words around them; ``key`` stands for the text."""
+    before, around = window - 1, 2 * window - 1
+    digits = np.uint64(8 * len(tokens) - 1)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in text_slices(batch, 1)):
+            words = word_hashes(part.column(1), LETTERS_AND_DIGITS)
+            for size in sizes:
+                runs, place = word_runs(words, size)
+                digit = (runs & digits).astype(np.int64)
+                maybe = np.flatnonzero((tokens[digit >> 3] >> (digit & 7).astype(np.uint8)) & 1)
+                for at in (maybe[i : i + ROWS] for i in range(0, len(maybe), ROWS)):
+                    row = np.searchsorted(words.first, place[at], side="right") - 1
+                    begin, end = words.first[row], words.first[row + 1]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            part.column(0).take(pa.array(row)), pa.array(runs[at].view(np.int64)),
+                            pa.array((place[at] - begin).astype(np.int32)), pa.array((end - begin).astype(np.int32)),
+                            _around(words.hashes, place[at], begin, end, before, around),
+                        ],
+                        names=["key", "token", "place", "n", "own"],
+                    )
+
+    texts = docs.select(F.md5(F.col(text)), F.col(text)).dropna()
+    return texts.mapInArrow(look_up, "key string, token long, place int, n int, own array<long>")
+
+
+def _joined_spans(found: DataFrame) -> DataFrame:
+    """Each text's hits: its spans, with those that overlap or touch joined into one."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    so_far = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = found.select("key", "start", "end").distinct().withColumn("opens", F.coalesce(F.col("start") > so_far, F.lit(True)))
+    spans = spans.withColumn("hit", F.sum(F.col("opens").cast("int")).over(in_order))
+    spans = spans.groupBy("key", "hit").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("hits"))
 
 
 def find_benchmark_text(
@@ -170,30 +166,45 @@ def find_benchmark_text(
     counted in words, end exclusive) that lie in any occurrence of an item's
     window; and ``item_ids``, the ascending distinct ids of the items found.
     Items without an id or a text take no part; items that repeat an id count
-    as one.  An empty benchmark gives no hits.  Each document row is judged by
-    itself, so repeated rows get equal results.
-
-    Large benchmarks are searched for in blocks, one pass over the documents each.
+    as one.  An empty benchmark gives no hits.  Repeated rows get equal results.
+    ``window`` is at least ``SHINGLE``.
     """
+    if window < SHINGLE:
+        raise ValueError(f"window {window} is shorter than a shingle of {SHINGLE} words")
     keep = docs.columns if keep is None else keep
-    levels = token_levels(docs, text_column, lambda column: word_hashes(column, LETTERS_AND_DIGITS).hashes)
-    added = T.StructType([
-        T.StructField("n_words", T.LongType()), T.StructField("hits", SPANS), T.StructField("item_ids", T.ArrayType(T.LongType())),
-    ])
+    levels = token_levels(docs, text_column, lambda column: word_runs(word_hashes(column, LETTERS_AND_DIGITS), SHINGLE)[0])
+    windows = stored(_item_windows(benchmark, item_column, item_text_column, levels, window), "item-windows")
+    passages = stored(windows.drop("item").dropDuplicates(["passage"]), "passages")
+    sizes = sorted(row["size"] for row in passages.select("size").distinct().collect())
+
+    shingles = _document_shingles(docs, text_column, _token_filter(passages), sizes, window)
+    begin = F.col("place") - (window - 1)  # of the words around a shingle, in the document
+    fits = (begin + F.col("last") >= 0) & (begin + F.col("first") + F.col("length") <= F.col("n"))
+    both = shingles.join(small_enough(passages), "token").where(fits)
+    equal = F.filter(
+        F.sequence("first", "last"),
+        lambda i: F.slice("own", i + 1, F.col("length")) == F.slice("covered", i + 1, F.col("length")),
+    )
+    both = both.withColumn("equal", equal).where(F.size("equal") > 0)  # successive windows
+    start, end = begin + F.array_min("equal"), begin + F.array_max("equal") + F.col("length")
+    found = stored(both.select("key", "passage", start.alias("start"), end.alias("end")).distinct(), "benchmark-passages")
+
+    items = found.select("key", "passage").distinct().join(windows.select("passage", "item").distinct(), "passage")
+    items = items.groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("item_ids"))
+    texts = stored(_joined_spans(found).join(items, "key"), "benchmark-texts")
+    values = texts.agg(F.sum(F.size("hits") + F.size("item_ids"))).first()[0] or 0
     columns = [f"k{i}" for i in range(len(keep))]
-    found = docs.select(*(docs[c].alias(k) for c, k in zip(keep, columns)), docs[text_column].alias("t")).withColumns(
-        {"hits": F.array().cast(SPANS), "item_ids": F.array().cast("array<bigint>")}
+    own = docs.select(
+        *(docs[c].alias(k) for c, k in zip(keep, columns)),
+        F.md5(docs[text_column]).alias("key"),
+        F.coalesce(F.regexp_count(docs[text_column], F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
+    )
+    return own.join(F.broadcast(texts) if values <= BROADCAST_ROWS else texts, "key", "left").select(
+        *(F.col(k).alias(c) for c, k in zip(keep, columns)),
+        "n_words",
+        F.coalesce("hits", F.array()).cast(SPANS).alias("hits"),
+        F.coalesce("item_ids", F.array()).cast("array<bigint>").alias("item_ids"),
     )
-    blocks = _blocks(benchmark, item_column, item_text_column, levels, window)
-    block = next(blocks, None) or item_block([], [], levels, window)
-    while block is not None:
-        search = partial(_search, block)  # Spark broadcasts it with the function
-        block = next(blocks, None)
-        carried = columns if block is None else [*columns, "t"]
-        found = add_columns(found, ["t", "hits", "item_ids"], lambda f=search: f, added, carried)
-        if block is not None:
-            found = materialize(found)
-    return found.toDF(*keep, *added.fieldNames())
 
 
 def hit_words() -> Column:

@@ -141,6 +141,18 @@ def shingle_hashes(words: Words, size: int) -> Words:
     return Words(mix(runs[begins]), first)
 
 
+def word_runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words within a row, and the place of each run's first word in ``words``."""
+    h = words.hashes
+    padded = np.concatenate((h, np.zeros(size, np.uint64)))
+    runs = np.full(len(h), size, dtype=np.uint64)
+    for i in range(size):
+        runs = runs * np.uint64(_BASE) + padded[i : i + len(h)]
+    left = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(h))
+    begins = np.flatnonzero(left >= size)
+    return mix(runs[begins]), begins
+
+
 def distinct_per_row(words: Words) -> Words:
     """Each row's distinct hashes in ascending order, cut to their upper ``SET_BITS`` bits.
 
