@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geocount.llm.arrow_rows import text_slices
+from geocount.llm.arrow_rows import add_columns, text_slices
 from geocount.llm.rarity import BUCKETS, token_levels
 from geocount.llm.stored import BROADCAST_ROWS, small_enough, stored
-from geocount.llm.words import LETTERS_AND_DIGITS, Words, mix, word_hashes, word_runs
+from geocount.llm.words import LETTERS_AND_DIGITS, Words, mix, word_counts, word_hashes, word_runs
 
 WINDOW = 13
 SHINGLE = 5
@@ -36,7 +36,6 @@ MOST_BITS = 1 << 28
 _BITMAP = 1 << 15  # bits of one bitmap of Spark's bitmap functions
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _around(words: np.ndarray, place: np.ndarray, begin: np.ndarray, end: np.ndarray, before: int, size: int) -> pa.Array:
@@ -103,7 +102,7 @@ def _item_windows(benchmark: DataFrame, item: str, text: str, levels: np.ndarray
 
 def _token_filter(passages: DataFrame) -> np.ndarray:
     """Bits of the tokens' lowest digits.  Its size grows with their number, up to ``MOST_BITS``."""
-    bits = min(MOST_BITS, max(_BITMAP, 1 << (64 * passages.count()).bit_length()))
+    bits = min(MOST_BITS, max(_BITMAP, 1 << (1024 * passages.count()).bit_length()))
     place = F.col("token").bitwiseAND(F.lit(bits - 1)) + 1
     maps = passages.groupBy(F.bitmap_bucket_number(place).alias("b")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("m"))
     found = np.zeros(bits // 8, np.uint8)
@@ -194,11 +193,9 @@ def find_benchmark_text(
     texts = stored(_joined_spans(found).join(items, "key"), "benchmark-texts")
     values = texts.agg(F.sum(F.size("hits") + F.size("item_ids"))).first()[0] or 0
     columns = [f"k{i}" for i in range(len(keep))]
-    own = docs.select(
-        *(docs[c].alias(k) for c, k in zip(keep, columns)),
-        F.md5(docs[text_column]).alias("key"),
-        F.coalesce(F.regexp_count(docs[text_column], F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
-    )
+    own = docs.select(*(docs[c].alias(k) for c, k in zip(keep, columns)), F.md5(docs[text_column]).alias("key"), docs[text_column].alias("t"))
+    count = T.StructType([T.StructField("n_words", T.LongType())])
+    own = add_columns(own, ["t"], lambda: lambda texts: [pa.array(word_counts(texts, LETTERS_AND_DIGITS))], count, [*columns, "key"])
     return own.join(F.broadcast(texts) if values <= BROADCAST_ROWS else texts, "key", "left").select(
         *(F.col(k).alias(c) for c, k in zip(keep, columns)),
         "n_words",

@@ -119,6 +119,17 @@ def word_hashes(column: pa.Array, alphabet: Alphabet) -> Words:
     return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(begins), ends))
 
 
+def word_counts(column: pa.Array, alphabet: Alphabet) -> np.ndarray:
+    """Number of words of every text; for alphabets whose words hold one kind of bytes."""
+    data, ends = _text_buffers(column)
+    inside = np.frombuffer(data.tobytes().translate(alphabet.kinds), dtype=np.uint8) > 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    first = ends[:-1][ends[:-1] < ends[1:]]
+    begins[first] = inside[first]
+    return np.diff(np.concatenate(([0], np.cumsum(begins)))[ends])
+
+
 def shingle_hashes(words: Words, size: int) -> Words:
     """Hashes of all runs of ``size`` words within a row; a row with fewer words has its whole sequence as one."""
     counts = np.diff(words.first)
