@@ -78,6 +78,11 @@ def _box_match(boxes: DataFrame, points: DataFrame, strict: bool) -> DataFrame:
     return keyed.join(_maybe_broadcast(cells), cond).drop("__ci", "__cj")
 
 
+def points_in_boxes(boxes: DataFrame, points: DataFrame) -> DataFrame:
+    """Points inside each rectangle, edges included, with all their columns and the rectangle's corners."""
+    return _box_match(boxes, points, strict=False)
+
+
 def range_query(boxes: DataFrame, checkins: DataFrame) -> DataFrame:
     """Check-ins inside each rectangle, edges included; longitude not wrapped."""
     return _box_match(boxes, checkins, strict=False).select("box_id", *CHECKIN_COLUMNS)
