@@ -7,12 +7,15 @@ sort-merge joins, as they would on large inputs.
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
 
 import geocount
+from geocount.operators import neighbors
 from geocount.plans import jobs
+from geocount.schema import CHECKIN_SCHEMA
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -45,3 +48,13 @@ def test_shuffle_plans_match_reference(spark, no_broadcast, name):
     got = df.collect()
     expected = duck(data_dir).execute((SQL / f"{name}.sql").read_text()).fetchall()
     assert_same_rows(got, expected, df.columns)
+
+
+@pytest.mark.parametrize("name", ["radius_join"])
+def test_listed_pairs_are_never_shuffled(spark, no_broadcast, name):
+    """The grid join lists the pairs last: they can be many times the input, so nothing may be looked up for them afterwards."""
+    rows = [(u, dt.datetime(2022, 4, 1), 10 + u / 1000, 20.0, 1) for u in range(5)]
+    checkins = spark.createDataFrame(rows, CHECKIN_SCHEMA)
+    plan = getattr(neighbors, name)(checkins, "20220415", 5.0)._jdf.queryExecution().sparkPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "cell_i" in last_join
