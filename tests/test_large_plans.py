@@ -50,7 +50,7 @@ def test_shuffle_plans_match_reference(spark, no_broadcast, name):
     assert_same_rows(got, expected, df.columns)
 
 
-@pytest.mark.parametrize("name", ["radius_join"])
+@pytest.mark.parametrize("name", ["box_join", "radius_join"])
 def test_listed_pairs_are_never_shuffled(spark, no_broadcast, name):
     """The grid join lists the pairs last: they can be many times the input, so nothing may be looked up for them afterwards."""
     rows = [(u, dt.datetime(2022, 4, 1), 10 + u / 1000, 20.0, 1) for u in range(5)]
