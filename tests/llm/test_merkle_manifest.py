@@ -7,6 +7,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from geocount.llm import merkle_manifest
 from geocount.llm.merkle_manifest import build_manifest, fold_proof, leaf_digest, siblings
 
 
@@ -65,3 +66,12 @@ def test_a_changed_row_leads_to_another_root(spark):
 def test_no_rows_have_no_manifest(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert build_manifest(docs, leaf_digest(F.col("text"))).count() == 0
+
+
+def test_stored_blocks_hold_leaves_without_their_proofs(spark, monkeypatch):
+    """Proofs take many times the space of the leaves."""
+    tables, write = {}, merkle_manifest.stored
+    monkeypatch.setattr(merkle_manifest, "stored", lambda df, name: (tables.setdefault(name, df.schema.simpleString()), write(df, name))[1])
+    docs = spark.createDataFrame([(i, "s", "text") for i in range(20)], "doc_id long, source string, text string")
+    assert build_manifest(docs, leaf_digest(F.col("doc_id"))).where(F.size("proof") == 2).count() == 20
+    assert "leaf" in tables["blocks"] and "proof" not in tables["blocks"]
