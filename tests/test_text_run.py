@@ -11,7 +11,7 @@ LINES = [f"{user}\t2022-04-0{user}T09:30:00Z\t{10 + user / 100}\t20.5\t7" for us
 
 
 def test_reports_come_from_plain_and_gzip_files(spark, scratch_dir):
-    folder, out = f"{scratch_dir}/text", f"{scratch_dir}/run"
+    folder, out = f"{scratch_dir}/text-run/text", f"{scratch_dir}/text-run/out"
     spark.createDataFrame([], "value string").write.text(folder)
     with open(f"{folder}/a.txt", "wb") as f:
         f.write("\n".join([*LINES[:2], "no check-in", ""]).encode())
