@@ -2,8 +2,8 @@
 
 One user may hold a large share of all rows, so no task may need a whole user.
 Check-ins are range-partitioned by user and time, which cuts a long history into
-several parts.  Each part looks at its own rows, and a small table with the last
-row of every part tells the next one how its first user's history went on.
+several parts of bounded size.  Each part looks at its own rows, and a small table with
+the last row of every part tells the next one how its first user's history went on.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocount.config import materialize
+from geocount.config import materialize, parts_for
 from geocount.functions.geo import haversine_km, truncated_cell
 from geocount.operators.snapshot import valid_checkins
 
@@ -27,14 +27,15 @@ def with_previous(checkins: DataFrame) -> DataFrame:
 
     ``part`` numbers the range of users and times that a row lies in.
     """
-    rows = valid_checkins(checkins).select(*ORDER).repartitionByRange(*ORDER)
-    rows = materialize(rows.withColumn("part", F.spark_partition_id()))
+    rows = valid_checkins(checkins).select(*ORDER)
+    n_parts = parts_for(rows)
+    rows = materialize(rows.repartitionByRange(n_parts, *ORDER).withColumn("part", F.spark_partition_id()))
     row = F.struct(*ORDER)
     in_part = Window.partitionBy("part").orderBy(*ORDER)
     # One row for each part; partitions without rows have none, so "before" is the last part with any.
     ends = rows.groupBy("part").agg(F.max(row).alias("end"))
     ends = ends.select("part", F.lag("end").over(Window.orderBy("part")).alias("end_before"))
-    rows = rows.withColumn("previous", F.lag(row).over(in_part)).join(F.broadcast(ends), "part")
+    rows = rows.repartition(n_parts, "part").withColumn("previous", F.lag(row).over(in_part)).join(F.broadcast(ends), "part")
     previous = F.coalesce("previous", "end_before")
     return rows.withColumn("previous", F.when(previous["user_id"] == F.col("user_id"), previous)).drop("end_before")
 
@@ -54,18 +55,24 @@ def dwell_sessions(checkins: DataFrame) -> DataFrame:
     rows = with_previous(checkins).withColumn("starts", starts)
     so_far = Window.partitionBy("part", "user_id").orderBy("ts", "loc_id", "lat", "lon").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("visit", F.sum("starts").over(so_far))
-    visits = rows.groupBy("part", "user_id", "visit").agg(
-        F.min("lat").alias("lat"), F.min("lon").alias("lon"),
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_checkins"),
+    # Only a part's first user has rows in earlier parts, so what passes between parts is a row for each at most.
+    in_part = rows.groupBy("user_id", "part").agg(
+        F.max("visit").alias("visits"), F.max(F.when(F.col("visit") == 0, F.col("ts"))).alias("more_ts"), F.count_if(F.col("visit") == 0).alias("more")
     )
-    # A user's earlier visits in other parts: a row for each part of a user, so few even for the busiest one.
-    in_part = visits.groupBy("user_id", "part").agg(F.max("visit").alias("visits"))
     earlier = Window.partitionBy("user_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    in_part = in_part.select("user_id", "part", F.coalesce(F.sum("visits").over(earlier), F.lit(0)).alias("before"))
-    numbered = visits.join(in_part, ["user_id", "part"]).withColumn("visit_no", F.col("visit") + F.col("before"))
-    return numbered.groupBy("user_id", "visit_no").agg(
+    later_parts = materialize(in_part.withColumn("before", F.sum("visits").over(earlier)).where("before is not null"))
+    # Rows before a part's first new visit go on with the last one of the parts before.
+    more = later_parts.where("more > 0").groupBy("user_id", F.col("before").alias("visit_no")).agg(F.max("more_ts").alias("more_ts"), F.sum("more").alias("more"))
+
+    visits = rows.where("visit > 0 and user_id is not null").groupBy("part", "user_id", "visit").agg(
         F.min("lat").alias("lat"), F.min("lon").alias("lon"),
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n_checkins").alias("n_checkins"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_checkins"),
+    )
+    numbered = visits.join(F.broadcast(later_parts.select("user_id", "part", "before")), ["user_id", "part"], "left")
+    numbered = numbered.withColumn("visit_no", F.col("visit") + F.coalesce("before", F.lit(0)))
+    return numbered.join(F.broadcast(more), ["user_id", "visit_no"], "left").select(
+        "user_id", "visit_no", "lat", "lon", "first_ts", F.coalesce("more_ts", "last_ts").alias("last_ts"),
+        (F.col("n_checkins") + F.coalesce("more", F.lit(0))).alias("n_checkins"),
     )
 
 

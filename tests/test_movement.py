@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from geocount import config
 from geocount.operators import local_time, meetings, succession
 from geocount.operators.recommendations import venue_recommendations
 from geocount.schema import CHECKIN_SCHEMA, ZONE_SCHEMA
@@ -44,6 +45,18 @@ def test_visits_are_numbered_across_partitions(spark, many_parts):
     assert sorted(tuple(r) for r in found.collect()) == [(u, i, a, int(b.timestamp()), int(c.timestamp()), n) for u, i, a, b, c, n in expected]
 
 
+def test_one_users_stay_over_many_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(config, "PART_ROWS", 50)
+    rows = [(7, at(i), 2.0 if 100 <= i < 900 else float(i % 2), 5.0, 1) for i in range(1000)]
+    checkins = spark.createDataFrame(rows, CHECKIN_SCHEMA)
+    parts = succession.with_previous(checkins).groupBy("part").count().collect()
+    assert len(parts) > 10 and max(r["count"] for r in parts) < 150  # however few partitions a shuffle has
+    found = succession.dwell_sessions(checkins).orderBy("visit_no").collect()
+    assert [r.visit_no for r in found] == list(range(1, 202))
+    assert {r.visit_no: r.n_checkins for r in found if r.n_checkins > 1} == {101: 800}
+    assert (found[100].last_ts - found[100].first_ts).total_seconds() == 799
+
+
 def test_moves_and_journeys(spark, many_parts):
     rows = [
         (1, at(0), 0.5, 0.5, 1), (1, at(0), 0.5, 0.5, 1),  # repeated
