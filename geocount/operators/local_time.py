@@ -7,6 +7,8 @@ from zoneinfo import available_timezones
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geocount.config import parts_for
+
 #: Names in zone folders that stand for no place or are not names of the database itself.
 NO_ZONES = {"Factory", "localtime", "posixrules"}
 #: Names that Java leaves out, with a zone of the same rules.
@@ -35,7 +37,10 @@ def local_hour_profile(checkins: DataFrame, user_zones: DataFrame) -> DataFrame:
     when some were not, every instant counts by itself.
     """
     minute = F.when(F.col("ts") >= F.timestamp_seconds(F.lit(94_694_400)), F.date_trunc("minute", "ts")).otherwise(F.col("ts"))
-    counts = checkins.where("ts is not null").groupBy("user_id", minute.alias("at")).agg(F.count("*").alias("n"))
+    n_parts = parts_for(checkins)
+    # Few users check in twice in a minute, so counting before the shuffle would only fill memory.
+    instants = checkins.where("ts is not null").select("user_id", minute.alias("at")).repartition(n_parts, "user_id", "at")
+    counts = instants.groupBy("user_id", "at").agg(F.count("*").alias("n")).repartition(n_parts, "user_id")
     zones = user_zones.select("user_id", known_zone(F.col("home_zone")).alias("zone")).where("zone is not null")
     local = F.coalesce(local_instant(F.col("at"), F.col("zone")), F.col("at"))
     hours = counts.join(zones, "user_id", "left").select("user_id", "zone", local.alias("local"), "n")

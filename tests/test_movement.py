@@ -110,6 +110,14 @@ def test_local_hours_follow_daylight_saving(spark):
     }
 
 
+def test_local_hours_take_more_partitions_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(config, "PART_ROWS", 10)
+    checkins = spark.createDataFrame([(i % 7, at(i), None, None, None) for i in range(1000)], CHECKIN_SCHEMA)
+    found = local_time.local_hour_profile(checkins, spark.createDataFrame([(1, "Asia/Kolkata")], ZONE_SCHEMA))
+    assert found._jdf.queryExecution().executedPlan().toString().count(", 100), REPARTITION_BY_NUM") >= 2
+    assert sum(r.n_checkins for r in found.collect()) == 1000
+
+
 def test_spark_knows_every_zone_name(spark):
     names = spark.createDataFrame([(n,) for n in local_time.available_timezones()], "name string")
     zones = names.select(local_time.known_zone(F.col("name")).alias("zone")).where("zone is not null")
