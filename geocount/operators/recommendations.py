@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocount.config import materialize
+from geocount import config
+from geocount.config import materialize, parts_for
 from geocount.functions.geo import is_valid_point, truncated_cell
+from geocount.sources.reports import number_rows
 
 #: Weight of a venue's popularity everywhere, against that in the areas a user goes to.
 EVERYWHERE = 0.05
@@ -38,20 +40,29 @@ def venue_recommendations(checkins: DataFrame, k: int = 10) -> DataFrame:
     venues = materialize(venues.join(per_area, "area"))
     order = [F.desc("visitors"), "loc_id"]
     local = venues.withColumn("place", F.row_number().over(Window.partitionBy("area").orderBy(*order)))
+    per_user = visits.groupBy("user_id").agg(F.count("*").alias("v"))
     # The whole order is only needed as far down as the busiest user's list goes.
-    most = visits.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    top = venues.orderBy(*order).limit(most + k)
-    overall = top.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    most = per_user.agg(F.max("v")).first()[0] or 0
+    overall = number_rows(venues.select("loc_id", "visitors"), [F.desc("visitors"), F.col("loc_id")], "place").where(F.col("place") <= most + k)
 
     own = visits.join(venues.select("loc_id", "area"), "loc_id").groupBy("user_id", "area").agg(F.count("*").alias("v"))
     own = own.withColumn("share", F.col("v") / F.sum("v").over(Window.partitionBy("user_id")))
     places = lambda n: F.explode(F.sequence(F.lit(1), (n + k).cast("int"))).alias("place")
-    nearby = own.select("user_id", "area", "share", places(F.col("v"))).join(local, ["area", "place"])
-    anywhere = visits.groupBy("user_id").agg(F.count("*").alias("v")).select("user_id", places(F.col("v"))).join(overall, "place")
+    n_parts = parts_for(visits)
+    nearby = own.select("user_id", "area", "share", places(F.col("v"))).repartition(n_parts, "area", "place").join(local, ["area", "place"])
+    anywhere = per_user.select("user_id", places(F.col("v"))).join(overall, "place")
 
     everywhere = EVERYWHERE * F.col("visitors") / total
     scored = nearby.select("user_id", "loc_id", (everywhere + F.col("share") * F.col("visitors") / F.col("in_area")).alias("score"))
-    scored = scored.union(anywhere.select("user_id", "loc_id", everywhere)).groupBy("user_id", "loc_id").agg(F.max("score").alias("score"))
-    new = scored.join(visits, ["user_id", "loc_id"], "left_anti")
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "loc_id")
-    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "loc_id", "score")
+    scored = scored.union(anywhere.select("user_id", "loc_id", everywhere)).withColumn("known", F.lit(None).cast("boolean"))
+    scored = scored.union(visits.select("user_id", "loc_id", F.lit(None).cast("double"), F.lit(True)))
+
+    # A user's venues are ranked in one task, those of the busiest users in several slices first.
+    busy = per_user.where(F.col("v") > config.PART_ROWS).select("user_id", F.ceil(F.col("v") / config.PART_ROWS).alias("slices"))
+    slice_ = F.pmod(F.xxhash64("loc_id"), F.coalesce("slices", F.lit(1)))
+    scored = scored.join(F.broadcast(busy), "user_id", "left").select("user_id", slice_.alias("slice"), "loc_id", "score", "known")
+    new = scored.repartition(n_parts, "user_id", "slice").groupBy("user_id", "slice", "loc_id").agg(F.max("score").alias("score"), F.max("known").alias("known"))
+    best = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "loc_id"))
+    first = new.where("known is null").withColumn("rank", best("user_id", "slice")).where(F.col("rank") <= k)
+    ranked = first.repartition(n_parts, "user_id").withColumn("rank", best("user_id")).where(F.col("rank") <= k)
+    return ranked.select("user_id", "rank", "loc_id", "score")

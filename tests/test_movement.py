@@ -142,6 +142,18 @@ def test_contacts_pass_on_what_reached_them(spark):
     assert found == {1: (0, 0), 2: (hour, 1), 3: (hour + 1, 2), 4: (0, 1), 6: (10 * hour, 2)}
 
 
+def test_recommendations_of_busy_users_come_from_several_slices(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(u, at(u), float(v % 4), 10.0, v) for u in range(1, 30) for v in rng.sample(range(60), 50 if u < 3 else 4)]
+    checkins = spark.createDataFrame(rows, CHECKIN_SCHEMA)
+    whole = sorted(tuple(r) for r in venue_recommendations(checkins).collect())
+    monkeypatch.setattr(config, "PART_ROWS", 7)
+    found = venue_recommendations(checkins)
+    n_parts = -(-len({(r[0], r[4]) for r in rows}) // 7)
+    assert f", {n_parts}), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()  # more rows, more partitions
+    assert sorted(tuple(r) for r in found.collect()) == whole
+
+
 def test_recommended_venues_are_new_and_near(spark):
     rows = [(u, at(u), 10.0 + (v > 5) * 30, 10.0, v) for u in range(1, 7) for v in range(1, 12) if (u + v) % 3]
     rows += [(9, at(0), 10.0, 10.0, 1), (9, at(1), 10.0, 10.0, None), (10, at(0), None, None, 99)]
