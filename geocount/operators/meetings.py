@@ -12,6 +12,17 @@ from geocount.operators.snapshot import valid_checkins
 CROWD = 2_000
 
 
+def crowded_spans(rows: DataFrame) -> DataFrame:
+    """Places and spans of time where somebody may have met, with the number of users in it and in the spans ``before`` and ``after``.
+
+    ``rows`` has a row for each user at a ``lat, lon, span``.
+    """
+    place = Window.partitionBy("lat", "lon").orderBy("span")
+    crowds = rows.groupBy("lat", "lon", "span").agg(F.count("*").alias("crowd"))
+    beside = lambda step: F.coalesce(F.max("crowd").over(place.rangeBetween(step, step)), F.lit(0))
+    return crowds.withColumns({"before": beside(-1), "after": beside(1)}).where("crowd > 1 or before > 0 or after > 0")
+
+
 def co_location_pairs(checkins: DataFrame, seconds: int = 3600) -> DataFrame:
     """Pairs of users with check-ins at exactly one coordinate at most ``seconds`` apart.
 
@@ -27,18 +38,22 @@ def co_location_pairs(checkins: DataFrame, seconds: int = 3600) -> DataFrame:
     span = F.floor(F.unix_micros("ts") / (seconds * 1_000_000)).alias("span")
     rows = valid_checkins(checkins).groupBy("lat", "lon", span, "user_id").agg(F.array_sort(F.collect_set("ts")).alias("at"))
 
-    crowd = F.count("*").over(Window.partitionBy("lat", "lon", "span"))
-    parts = F.ceil(crowd / CROWD)
-    here = rows.withColumn("parts", parts).select(
-        "lat", "lon", "span", F.col("user_id").alias("a"), F.col("at").alias("a_at"), F.pmod(F.xxhash64("user_id"), "parts").alias("part"), "parts"
+    # Most check-ins have nobody else near in time and go no further.
+    met = rows.join(crowded_spans(rows), ["lat", "lon", "span"])
+
+    parts = lambda n: F.ceil(F.col(n) / CROWD)
+    here = met.where("crowd > 1 or after > 0").select(
+        "lat", "lon", "span", F.col("user_id").alias("a"), F.col("at").alias("a_at"), F.pmod(F.xxhash64("user_id"), parts("crowd")).alias("part")
     )
-    places = here.groupBy("lat", "lon", "span").agg(F.first("parts").alias("parts"))
     # A user meets others of the same span and those of the next one.
-    others = rows.select("lat", "lon", F.explode(F.array(F.col("span"), F.col("span") - 1)).alias("span"), F.col("span").alias("b_span"),
-                         F.col("user_id").alias("b"), F.col("at").alias("b_at"))
-    others = others.join(places, ["lat", "lon", "span"]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = lambda span, n: F.transform(F.sequence(F.lit(0).cast("long"), parts(n) - 1), lambda i: F.struct(span.alias("span"), i.alias("part")))
+    none = F.array().cast("array<struct<span:bigint,part:bigint>>")
+    places = F.concat(
+        F.when(F.col("crowd") > 1, dealt(F.col("span"), "crowd")).otherwise(none), F.when(F.col("before") > 0, dealt(F.col("span") - 1, "before")).otherwise(none)
+    )
+    others = met.select("lat", "lon", F.col("span").alias("b_span"), F.col("user_id").alias("b"), F.col("at").alias("b_at"), F.inline(places))
     same = F.col("span") == F.col("b_span")
-    pairs = here.drop("parts").join(others.drop("parts"), ["lat", "lon", "span", "part"]).where(F.when(same, F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b")))
+    pairs = here.join(others, ["lat", "lon", "span", "part"]).where(F.when(same, F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b")))
 
     limit = F.make_dt_interval(secs=F.lit(seconds))
     first = F.when(same, F.least(F.col("a_at")[0], F.col("b_at")[0])).otherwise(

@@ -93,6 +93,13 @@ def test_meetings_of_a_crowd_split_over_tasks(spark, monkeypatch):
     assert (101, 102) in expected and (101, 103) not in expected
 
 
+def test_lonely_checkins_are_not_compared(spark):
+    rows = [(1, 1.0, 5), (2, 1.0, 5), (3, 1.0, 6), (3, 1.0, 8), (4, 2.0, 5), (5, 3.0, 1), (5, 3.0, 2)]
+    rows = spark.createDataFrame([(u, lat, 0.0, span) for u, lat, span in rows], "user_id long, lat double, lon double, span long")
+    found = meetings.crowded_spans(rows).select("lat", "span", "crowd", "before", "after")
+    assert {tuple(r) for r in found.collect()} == {(1.0, 5, 2, 0, 1), (1.0, 6, 1, 2, 0), (3.0, 1, 1, 0, 1), (3.0, 2, 1, 1, 0)}
+
+
 def test_local_hours_follow_daylight_saving(spark):
     utc = lambda *t: dt.datetime(*t, tzinfo=dt.timezone.utc)
     rows = [
