@@ -10,6 +10,9 @@ from geocount.operators.snapshot import valid_checkins
 
 #: Users in one place and time span that one part of a crowd holds.
 CROWD = 2_000
+#: A table of at most so many rows is sent to every task rather than shuffled together with the check-ins.
+FEW = 1_000_000
+PLACE = ["lat", "lon", "span"]
 
 
 def crowded_spans(rows: DataFrame) -> DataFrame:
@@ -73,22 +76,25 @@ def co_location_pairs(checkins: DataFrame, seconds: int = 3600) -> DataFrame:
     )
 
 
+def _handy(rows: DataFrame) -> DataFrame:
+    """A materialized table to join with check-ins: sent to every task if it has few rows, so that the check-ins stay where they are."""
+    return F.broadcast(rows) if rows.count() <= FEW else rows
+
+
 def _met(rows: DataFrame, carriers: DataFrame, seconds: int) -> DataFrame:
     """The check-ins ``rows`` that have one of ``carriers`` at their coordinate at the same instant or up to ``seconds`` before.
 
-    Both have ``lat, lon, ts`` and ``span``.  Carriers count in their own span of time and
-    the next one, and each span of a place is looked through once, in order, so a crowd
-    costs no pairs.
+    Both have ``lat, lon, ts`` and ``span``, which is ``seconds`` long.  So of all carriers at
+    a place, only the first in a check-in's own span and the last in the span before it
+    matter, and a crowd costs no pairs.
     """
-    place = ["lat", "lon", "span"]
-    spread = carriers.select("lat", "lon", F.explode(F.array("span", F.col("span") + 1)).alias("span"), "ts").distinct()
-    rows = rows.join(spread.select(*place).distinct(), place, "left_semi").select(*place, "ts", "user_id")
-    both = rows.withColumn("carries", F.lit(None).cast("boolean")).unionByName(
-        spread.withColumns({"user_id": F.lit(None).cast("long"), "carries": F.lit(True)})
-    )
-    before = Window.partitionBy(*place).orderBy("micros").rangeBetween(-seconds * 1_000_000, 0)
-    both = both.withColumn("micros", F.unix_micros("ts")).withColumn("met", F.max("carries").over(before))
-    return both.where("user_id is not null and met").select("user_id", "ts")
+    ends = carriers.groupBy(*PLACE).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    never = F.lit(None).cast("timestamp")
+    own = F.struct("span", "first", never.alias("last"))
+    following = F.struct((F.col("span") + 1).alias("span"), never.alias("first"), "last")
+    reach = ends.select("lat", "lon", F.inline(F.array(own, following))).groupBy(*PLACE).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    met = (F.col("ts") >= F.col("first")) | (F.col("ts") <= F.col("last") + F.make_dt_interval(secs=F.lit(seconds)))
+    return rows.join(_handy(materialize(reach)), PLACE).where(met).select("user_id", "ts")
 
 
 def contact_tracing(checkins: DataFrame, user_id: int, since: Column, seconds: int = 3600) -> DataFrame:
@@ -101,27 +107,35 @@ def contact_tracing(checkins: DataFrame, user_id: int, since: Column, seconds: i
     first user is reached at ``since`` in 0 steps.
 
     A first series of rounds finds the instants: each looks at users just reached, or
-    reached earlier than known before.  A second one counts the steps from user to user.
+    reached earlier than known before, and only at check-ins that didn't pass it on yet.
+    A second one counts the steps from user to user, among check-ins near those instants.
     """
     span = F.floor(F.unix_micros("ts") / (seconds * 1_000_000)).alias("span")
     rows = valid_checkins(checkins).where(F.col("ts") >= since)
-    rows = materialize(rows.select("user_id", "ts", (F.col("lat") + 0.0).alias("lat"), (F.col("lon") + 0.0).alias("lon"), span).distinct())
+    rows = rows.select("user_id", "ts", (F.col("lat") + 0.0).alias("lat"), (F.col("lon") + 0.0).alias("lon"), span)
+    # Most check-ins have nobody else near in time: they reach nobody.
+    rows = materialize(rows.join(crowded_spans(rows), PLACE, "left_semi"))
     start = checkins.sparkSession.range(1).select(F.lit(user_id).cast("long").alias("user_id"), since.alias("at"))
-    carried = lambda users: rows.join(users, "user_id").where("ts >= at")
 
-    reached = new = materialize(start)
+    reached = start = materialize(start)
+    new = start.withColumn("before", F.lit(None).cast("timestamp"))
     while new.head(1):
-        found = _met(rows, carried(new), seconds).groupBy("user_id").agg(F.min("ts").alias("now"))
+        carriers = rows.join(_handy(new), "user_id").where("ts >= at and (before is null or ts < before)")
+        found = _met(rows, carriers, seconds).groupBy("user_id").agg(F.min("ts").alias("now"))
         earlier = found.join(reached, "user_id", "left").where("at is null or now < at")
-        new = materialize(earlier.select("user_id", F.col("now").alias("at")))
-        reached = materialize(reached.join(new, "user_id", "left_anti").unionByName(new))
+        new = materialize(earlier.select("user_id", F.col("now").alias("at"), F.col("at").alias("before")))
+        reached = materialize(reached.join(_handy(new), "user_id", "left_anti").unionByName(new.drop("before")))
 
-    arrivals = materialize(rows.join(reached, "user_id").where("ts = at"))
+    carriers = rows.join(_handy(reached), "user_id").where("ts >= at")
+    waiting = materialize(carriers.where("ts = at"))
+    near = waiting.select("lat", "lon", F.explode(F.array("span", F.col("span") - 1)).alias("span")).distinct()
+    carriers = materialize(carriers.join(_handy(materialize(near)), PLACE, "left_semi").drop("at"))
     last, steps = start, 0
-    counted = materialize(start.withColumn("n_steps", F.lit(0)))
+    counted = start.withColumn("n_steps", F.lit(0))
     while last.head(1):
         steps += 1
-        waiting = arrivals.join(counted, "user_id", "left_anti")
-        last = materialize(_met(waiting, carried(last), seconds).select("user_id", F.col("ts").alias("at")).distinct())
+        waiting = materialize(waiting.join(_handy(last), "user_id", "left_anti"))
+        passed_on = _met(waiting, carriers.join(_handy(last.select("user_id")), "user_id"), seconds)
+        last = materialize(passed_on.select("user_id", F.col("ts").alias("at")).distinct())
         counted = counted.unionByName(last.withColumn("n_steps", F.lit(steps)))
     return counted.select("user_id", F.col("at").alias("reached_at"), "n_steps")

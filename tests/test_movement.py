@@ -149,6 +149,34 @@ def test_contacts_pass_on_what_reached_them(spark):
     assert found == {1: (0, 0), 2: (hour, 1), 3: (hour + 1, 2), 4: (0, 1), 6: (10 * hour, 2)}
 
 
+@pytest.mark.parametrize("few", [0, 1_000_000])
+def test_contacts_of_a_made_up_crowd(spark, monkeypatch, few):
+    monkeypatch.setattr(meetings, "FEW", few)
+    rng = random.Random(4)
+    rows = [(rng.randrange(60), at(1800 * rng.randrange(48)), float(rng.randrange(4)), 5.0, 1) for _ in range(150)]
+    seen = [(u, t.timestamp(), lat) for u, t, lat, *_ in rows]
+    reached, changed = {1: at(0).timestamp()}, True
+    passes = lambda a, b: a[0] in reached and a[1] >= reached[a[0]] and a[0] != b[0] and a[2] == b[2] and 0 <= b[1] - a[1] <= 3600
+    while changed:
+        changed = False
+        for b in seen:
+            if b[1] < reached.get(b[0], 1e12) and any(passes(a, b) for a in seen):
+                reached[b[0]], changed = b[1], True
+    steps, last = {1: 0}, {1}
+    while last:
+        last = {b[0] for b in seen if b[0] not in steps and b[1] == reached.get(b[0]) and any(a[0] in last and passes(a, b) for a in seen)}
+        steps |= {u: max(steps.values()) + 1 for u in last}
+    found = meetings.contact_tracing(spark.createDataFrame(rows, CHECKIN_SCHEMA), 1, F.timestamp_seconds(F.lit(int(at(0).timestamp()))))
+    assert {r.user_id: (r.s, r.n_steps) for r in found.withColumn("s", F.unix_seconds("reached_at")).collect()} == {u: (reached[u], n) for u, n in steps.items()}
+    assert max(steps.values()) > 2
+
+
+def test_checkins_stay_where_they_are_when_contacts_are_looked_up(spark):
+    rows = spark.range(100).selectExpr("id as user_id", "timestamp_seconds(id) as ts", "id % 5 * 1.0D as lat", "id % 3 * 1.0D as lon", "id % 2 as span")
+    plan = meetings._met(rows, rows.where("user_id = 7"), 3600)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Window" not in plan and "SortMergeJoin" not in plan
+
+
 def test_recommendations_of_busy_users_come_from_several_slices(spark, monkeypatch):
     rng = random.Random(3)
     rows = [(u, at(u), float(v % 4), 10.0, v) for u in range(1, 30) for v in rng.sample(range(60), 50 if u < 3 else 4)]
