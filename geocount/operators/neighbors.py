@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from geocount.config import materialize
 from geocount.functions.timefmt import cutoff_literal
+from geocount.operators.box_totals import neighbors_of_points
 from geocount.operators.snapshot import as_utc, snapshot_as_of, snapshots_at
 from geocount.operators.spatial import (
     box_counts,
@@ -200,13 +201,13 @@ def neighbor_count_series(
     cutoff with an empty snapshot gives 0, 0, null, 0.
     """
     _check_km(km)
-    snaps = materialize(snapshots_at(checkins, cutoffs))
-    counts = neighbor_counts_of(snaps, km, keys=["cutoff"])
+    points = materialize(occupied_points(snapshots_at(checkins, cutoffs), ["cutoff"]))
+    counts = neighbors_of_points(points, km, ["cutoff"])
     summary = counts.groupBy("cutoff").agg(
-        F.count(F.lit(1)).alias("n_users"),
-        F.sum("n_neighbors").alias("sum_neighbors"),
+        F.sum("n_users").alias("n_users"),
+        F.sum(F.col("n_neighbors") * F.col("n_users")).alias("sum_neighbors"),
         F.max("n_neighbors").alias("max_neighbors"),
-        F.count(F.when(F.col("n_neighbors") == 0, 1)).alias("n_zero"),
+        F.sum(F.when(F.col("n_neighbors") == 0, F.col("n_users"))).alias("n_zero"),
     )
     spark = checkins.sparkSession
     all_cuts = spark.range(1).select(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import geocount
-from geocount.operators import dense_cells, spatial
+from geocount.operators import box_totals, dense_cells, neighbors, spatial
 from geocount.plans import jobs
+from geocount.schema import CHECKIN_SCHEMA
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -55,3 +58,29 @@ def test_counts_of_a_dense_city(spark, monkeypatch):
     monkeypatch.setattr(dense_cells, "CROWDED", 100)
     again = spatial.box_counts(points, 5.0).union(spatial.radius_counts(points, 2.0).withColumn("x", F.lit(0)))
     assert {tuple(r) for r in again.collect()} == found
+
+
+def test_points_counted_in_boxes():
+    """Against comparing every point with every box; coordinates repeat and lie on edges, some boxes are inverted."""
+    rng = np.random.default_rng(5)
+    cell, lat, lon = rng.integers(0, 3, 400), rng.integers(-9, 9, 400) / 4, rng.integers(-9, 9, 400) / 4
+    index = box_totals.PointIndex(cell, lat, lon)
+    boxes = [rng.integers(0, 4, 300), *(rng.integers(-12, 12, 300) / 4 for _ in range(4))]
+    expected = [
+        int(((cell == c) & (lat >= a) & (lat <= b) & (lon >= west) & (lon <= east)).sum()) for c, a, west, b, east in zip(*boxes)
+    ]
+    assert index.count(*boxes).tolist() == expected
+    assert sum(expected) > 0
+
+
+def test_series_lists_no_pairs(spark):
+    """Pairs of neighbours grow with the square of a crowd, so the series must count without joining coordinates."""
+    n = 400
+    city = _city(spark, n).select(F.lit("a").alias("cutoff"), "*")
+    found = box_totals.neighbors_of_points(city, 5.0, ["cutoff"])
+    pairs = spatial.box_counts(city, 5.0, ["cutoff"]).select("cutoff", "lat", "lon", "n_neighbors")
+    assert set(found.drop("n_users").collect()) == set(pairs.collect())
+    rows = [(u, dt.datetime(2022, 4, 1), 10 + u / 1000, 20.0, 1) for u in range(5)]
+    series = neighbors.neighbor_count_series(spark.createDataFrame(rows, CHECKIN_SCHEMA), ["20220415"], 5.0)
+    assert "cell_i" not in "".join(line for line in series._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line)
+    assert [r.sum_neighbors for r in series.collect()] == [20]
