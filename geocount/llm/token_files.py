@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ BLOCK_IDS = 1 << 18
 MAX_LANES = 1024
 #: Symbols of each lane between two checkpoints.
 CHECKPOINT_STEPS = 64
-#: Words whose ids a task remembers; beyond this many it starts afresh.
+#: A Python process remembers the ids of so many words, and of as many older ones.
 REMEMBERED = 600_000
 
 _RAW = "part int, block long, doc_ids array<bigint>, sizes array<int>, ids binary"
@@ -45,20 +46,25 @@ _BLOCKS = (
 
 
 class WordIds(dict):
-    """Ids of words as little-endian 32-bit bytes, encoded by a tokenizers file when first met.
+    """Ids of words as little-endian 32-bit bytes, encoded with a tokenizers definition when first met.
 
-    For tokenizers that drop white space and never join words across it.
+    For tokenizers that drop white space and never join words across it.  Once
+    full, it forgets the words that were not met since it was last full.
     """
 
-    def __init__(self, tokenizer_file: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, tokenizer: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.older = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():  # letters and marks are split anyway
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():  # letters and marks are split anyway
+                ids = self[word[:-1]] + self[word[-1]]
+            else:
+                ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
@@ -67,9 +73,16 @@ class WordIds(dict):
         return b"".join([self[word] for word in text.replace("\n", " ").split(" ")])
 
 
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer: str) -> WordIds:
+    """The words of this Python process: its next tasks go on with what the earlier ones have met."""
+    return WordIds(tokenizer)
+
+
 def _raw_blocks(file_name: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Encode sorted documents and gather runs of them."""
-    words, end = WordIds(SparkFiles.get(file_name)), np.array([end_id], dtype="<u4").tobytes()
+    words = _word_ids(Path(SparkFiles.get(file_name)).read_text(encoding="utf-8"))
+    end = np.array([end_id], dtype="<u4").tobytes()
     doc_ids, texts, size, block, part = [], [], 0, 0, 0
 
     def row() -> pa.RecordBatch:

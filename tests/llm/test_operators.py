@@ -133,6 +133,25 @@ def test_token_files_give_the_ids_back_in_order(spark, docs, rows, tmp_path):
         at += len(ids)
 
 
+def test_words_in_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 8)
+    definition = Path(tokenizer_path("word_bpe_49k.json")).read_text(encoding="utf-8")
+    library = Tokenizer.from_str(definition)
+    words, encoded = token_files.WordIds(definition), []
+
+    class Counting:
+        def encode(self, word, **options):
+            encoded.append(word)
+            return library.encode(word, **options)
+
+    words.tokenizer = Counting()
+    for i in range(40):
+        text = f"often met, new{i}"
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(encoded) == len(set(encoded)) == 43
+    assert token_files._word_ids(definition) is token_files._word_ids(definition)  # also in a later task
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {i: rng.normal(0, 0.2, 8).astype("f4").tolist() for i in range(60)}
